@@ -172,27 +172,32 @@ def grounding_check(accepted: DataFrame, transcripts: DataFrame, aliases: DataFr
     country, found in its dialog's transcript?
 
     Spellings are the dictionary entries whose canonical equals the record's
-    name, compared as keys (lower case, white-space runs as one space).
-    Candidate spellings per record are few (a dictionary entry set), so the
-    records are paired with them through a broadcast join and tested with a
-    substring search, then reduced back to one row per record.
+    name; spellings and transcript are compared as keys (lower case, runs of
+    white space as one space). Each record becomes two name rows (bank,
+    country), joined in one pass with the broadcast spelling table on kind
+    and canonical name, tested by substring search and reduced back to one
+    row per record. A dialog without a transcript counts as ``''``.
     """
-    spell = aliases.select("kind", "canonical", name_key("alias").alias("_alias_key")).distinct()
+    spell = aliases.select(
+        "kind", F.col("canonical").alias("_name"), name_key("alias").alias("_alias_key")
+    ).distinct()
     spell = broadcast_if_small(spell)
     rec = accepted.select("dialog_id", "pos", "competitor_bank", "transfer_country")
     rec = rec.join(transcripts.select("dialog_id", text_key("full_dialog_text").alias("_tkey")), "dialog_id", "left")
-    rec = rec.withColumn("_tkey", F.coalesce("_tkey", F.lit("")))
-
-    def mentioned(name_col: str, kind: str, out: str) -> DataFrame:
-        s = spell.where(F.col("kind") == kind).drop("kind")
-        j = rec.join(s, rec[name_col] == s["canonical"], "left")
-        hit = F.coalesce(F.instr(F.col("_tkey"), F.col("_alias_key")) > 0, F.lit(False))
-        return j.groupBy("dialog_id", "pos").agg(F.max(hit).alias(out))
-
-    bank = mentioned("competitor_bank", "bank", "bank_mentioned")
-    country = mentioned("transfer_country", "country", "country_mentioned")
-    return (
-        rec.select("dialog_id", "pos", "competitor_bank")
-        .join(bank, ["dialog_id", "pos"])
-        .join(country, ["dialog_id", "pos"])
+    names = rec.select(
+        "dialog_id",
+        "pos",
+        "competitor_bank",
+        F.coalesce("_tkey", F.lit("")).alias("_tkey"),
+        F.explode(F.array(
+            F.struct(F.lit("bank").alias("kind"), F.col("competitor_bank").alias("_name")),
+            F.struct(F.lit("country").alias("kind"), F.col("transfer_country").alias("_name")),
+        )).alias("_n"),
+    ).select("dialog_id", "pos", "competitor_bank", "_tkey", "_n.kind", "_n._name")
+    hits = names.join(spell, ["kind", "_name"], "left")
+    hit = F.coalesce(F.instr(F.col("_tkey"), F.col("_alias_key")) > 0, F.lit(False))
+    return hits.groupBy("dialog_id", "pos").agg(
+        F.first("competitor_bank").alias("competitor_bank"),
+        F.max(F.when(F.col("kind") == "bank", hit)).alias("bank_mentioned"),
+        F.max(F.when(F.col("kind") == "country", hit)).alias("country_mentioned"),
     )

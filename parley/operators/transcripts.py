@@ -221,8 +221,12 @@ def recent_transcripts(dialogs: DataFrame, phrases: DataFrame, split: str, as_of
     return join_lines(collect_ordered(selected, phrases, keep_empty))
 
 
-def assemble_transcripts(dialogs: DataFrame, phrases: DataFrame, split: str) -> DataFrame:
+def assemble_transcripts(dialogs: DataFrame, phrases: DataFrame, split: str,
+                         only: DataFrame | None = None) -> DataFrame:
     """Transcript of every dialog of one line that has phrases, whatever its
-    dates. The number of header rows does not repeat lines here."""
+    dates. The number of header rows does not repeat lines here. ``only``
+    (a frame of ``dialog_id``) limits the work to those dialogs."""
     line_ids = filter_split(dialogs, split).select(F.col("object_id").alias("dialog_id")).distinct()
+    if only is not None:
+        line_ids = line_ids.join(only.select("dialog_id").distinct(), "dialog_id", "left_semi")
     return join_lines(dialog_lines(phrases, line_ids, all_phrases=True))

@@ -268,9 +268,14 @@ def run_change_report(spark, tables_dir):
 
 
 def grounding_check(spark, tables_dir):
+    """Accepted offers checked against their dialogs' transcripts; only the
+    dialogs that have accepted offers are assembled."""
     c = of.conform_records(_records(spark, tables_dir), _aliases(spark, tables_dir), RUN.home_bank, RUN.home_country)
-    return rep.grounding_check(c.where(F.col("accepted")), assemble_transcripts(spark, tables_dir),
-                               _aliases(spark, tables_dir))
+    accepted = materialize(c.where(F.col("accepted")))
+    wanted = accepted.select("dialog_id").distinct()
+    transcripts = tr.assemble_transcripts(_t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"),
+                                          RUN.split, only=wanted)
+    return rep.grounding_check(accepted, transcripts, _aliases(spark, tables_dir))
 
 
 def backfill_transcripts(spark, tables_dir):

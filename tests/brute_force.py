@@ -231,6 +231,9 @@ def conform(dialog_id, pos, element, names):
         exchange_rate="NONE" if blank(rate_t) else rate_t,
         id_mismatch=mismatch,
         echoed=as_text(echo) if echo is not MISSING else None,
+        fx_norm=fx_t, raw=(country_t, bank_t, cur_t), canon=(country_c, bank_c, cur_c),
+        core=("missing_bank" if missing(bank_t) else "missing_country" if missing(country_t)
+              else "missing_commission" if com is None else None),
     )
 
 
@@ -281,6 +284,39 @@ def run(tables_dir: str) -> dict:
         n_acc = sum(1 for c in mart if c["dialog_id"] == dialog_id)
         outcomes.append((dialog_id, status, n_items, n_acc, n_items - n_acc))
     out["dialog_outcomes"] = outcomes
+    objs = [c for c in out["conform_records"] if c["reject_reason"] != "not_object"]
+    out["attach_dialog_id"] = [(c["dialog_id"], c["pos"], c["echoed"], c["id_mismatch"]) for c in objs]
+    out["parse_commission"] = [(c["dialog_id"], c["pos"], c["transfer_commission"]) for c in objs]
+    out["canonicalize_names"] = [(c["dialog_id"], c["pos"], *c["canon"]) for c in objs]
+    out["normalize_fx_cost"] = [(c["dialog_id"], c["pos"], c["fx_norm"]) for c in objs]
+    out["default_optionals"] = [(c["dialog_id"], c["pos"], c["fx_control_cost"], c["transfer_currency"],
+                                 c["exchange_rate"]) for c in objs]
+    out["require_core_fields"] = [(c["dialog_id"], c["pos"], c["core"] is None, c["core"]) for c in objs]
+    out["exclude_offers"] = [(c["dialog_id"], c["pos"], c["reject_reason"] is not None, c["reject_reason"])
+                             for c in objs if c["core"] is None]
+    unknown = {}
+    for c in objs:
+        for kind, text in zip(("country", "bank", "currency"), c["raw"]):
+            if text is None or text.strip() in ("", "NONE"):
+                continue
+            k = (kind, key(text))
+            if k not in names:
+                unknown[k] = unknown.get(k, 0) + 1
+    out["unknown_names"] = [(kind, k, n) for (kind, k), n in unknown.items()]
+    per_dialog = {}
+    for r in out["pricing_mart_from_replies"]:
+        per_dialog[r[0]] = per_dialog.get(r[0], 0) + 1
+    out["count_offers"] = list(per_dialog.items()) + [(None, len(out["pricing_mart_from_replies"]))]
+    by_status = {}
+    for r in outcomes:
+        by_status[r[1]] = by_status.get(r[1], 0) + 1
+    out["outcome_counts"] = list(by_status.items())
+    by_reason = {}
+    for d, _, reason in out["mart_rejects"]:
+        n, ds = by_reason.get(reason, (0, set()))
+        ds.add(d)
+        by_reason[reason] = (n + 1, ds)
+    out["rejects_by_reason"] = [(reason, n, len(ds)) for reason, (n, ds) in by_reason.items()]
     out["conform_records"] = [
         tuple(c[k] for k in ("dialog_id", "pos", "accepted", "reject_reason", "transfer_country",
                              "transfer_commission", "competitor_bank", "fx_control_cost", "transfer_currency",

@@ -11,7 +11,9 @@ from collections import Counter
 NAMES = [
     "select_final_reply", "flag_no_data", "extract_fenced_json", "extract_bracket_json", "parse_reply",
     "classify_outcome", "explode_records", "conform_records", "pricing_mart_from_replies", "mart_rejects",
-    "dialog_outcomes",
+    "dialog_outcomes", "attach_dialog_id", "parse_commission", "canonicalize_names", "normalize_fx_cost",
+    "default_optionals", "require_core_fields", "exclude_offers", "unknown_names", "count_offers",
+    "outcome_counts", "rejects_by_reason",
 ]
 
 _cache = {}
