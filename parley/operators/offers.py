@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions.json import variant_is_integer, variant_kind
+from parley.functions.json import variant_kind
 from parley.functions.numbers import figures_mean
 from parley.functions.text import is_blank, strip_ws
 from parley.operators.aliases import NAME_KINDS, canonicalize_names
@@ -62,9 +62,13 @@ def echoed_id() -> Column:
 
 
 def id_mismatch() -> Column:
-    """False only when the echo is a JSON integer equal to the source id."""
-    same = variant_is_integer(F.col("dialog_id__v")) & (
-        F.try_variant_get(F.col("dialog_id__v"), "$", "bigint") == F.col("dialog_id")
+    """False only when the echo is a JSON integer (written without fraction
+    or exponent) equal to the source id."""
+    text = F.col("dialog_id__text")
+    same = (
+        (F.col("dialog_id__kind") == "number")
+        & text.rlike(r"^-?[0-9]+$")
+        & (text.try_cast("bigint") == F.col("dialog_id"))
     )
     return ~F.coalesce(same, F.lit(False))
 
