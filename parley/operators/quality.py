@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.text import is_blank
+from parley.operators.joins import skew_join
 from parley.runtime import broadcast_if_small
 
 log = logging.getLogger("parley")
@@ -62,11 +63,11 @@ def quarantine_phrases(phrases: DataFrame, dialogs: DataFrame) -> tuple[DataFram
     null_speaker, null_text, blank_text (empty or Unicode white space only).
 
     The orphan test is a left join on the dialog id. A single busy dialog can
-    hold a large share of all phrases; adaptive execution splits that skewed
-    partition of the phrase side, which a left outer join allows.
+    hold a large share of all phrases, so the join is a ``skew_join``: heavy
+    dialogs are matched by broadcast, the rest by a shuffle join.
     """
-    ids = dialogs.select(F.col("object_id").alias("_dialog")).distinct()
-    p = phrases.join(ids, phrases["dialog_entityid"] == ids["_dialog"], "left")
+    ids = dialogs.select(F.col("object_id").alias("dialog_entityid"), F.lit(True).alias("_dialog")).distinct()
+    p = skew_join(phrases, ids, "dialog_entityid", "left")
     reason = (
         F.when(F.col("_dialog").isNull(), F.lit("orphan"))
         .when(F.col("startedat").isNull(), F.lit("null_time"))
@@ -74,7 +75,7 @@ def quarantine_phrases(phrases: DataFrame, dialogs: DataFrame) -> tuple[DataFram
         .when(F.col("text").isNull(), F.lit("null_text"))
         .when(is_blank("text"), F.lit("blank_text"))
     )
-    p = p.withColumn("reason", reason).drop("_dialog")
+    p = p.withColumn("reason", reason).select(*phrases.columns, "reason")
     return p.where(F.col("reason").isNotNull()), p.where(F.col("reason").isNull()).drop("reason")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.text import ntz, speaker_line_expr
-from parley.runtime import broadcast_if_small
+from parley.operators.joins import skew_join
 
 LINE_SEPARATOR = "\n"
 
@@ -102,29 +102,46 @@ def speaker_line(phrases: DataFrame, sep: str = ": ") -> DataFrame:
 # ------------------------------------------------------------------ joins
 
 
-def _join_phrases(selected: DataFrame, phrases: DataFrame, how: str) -> DataFrame:
+_JOINED = ("dialog_id", "phrase_id", "phrase_time", "speakertype", "text")
+
+
+def join_drop_empty(selected: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Inner join of dialog rows to their phrases with text: one row per
+    (dialog row, phrase row) pair.
+
+    The phrases are the large, possibly skewed side and are joined with
+    ``skew_join``; the dialog rows, repeats included, are the small side.
+    """
     p = filter_text_present(phrases).select(
-        F.col("dialog_entityid"),
+        F.col("dialog_entityid").alias("dialog_id"),
         F.col("object_id").alias("phrase_id"),
         F.col("startedat").alias("phrase_time"),
         "speakertype",
         "text",
     )
     d = selected.select(F.col("object_id").alias("dialog_id"))
-    return d.join(p, d["dialog_id"] == p["dialog_entityid"], how).select(
-        "dialog_id", "phrase_id", "phrase_time", "speakertype", "text"
-    )
+    return skew_join(p, d, "dialog_id", "inner").select(*_JOINED)
 
 
 def join_keep_empty(selected: DataFrame, phrases: DataFrame) -> DataFrame:
     """Left join of dialog rows to their phrases with text; a dialog with none
-    survives as one row with NULL phrase columns per dialog row."""
-    return _join_phrases(selected, phrases, "left")
-
+    survives as one row with NULL phrase columns per dialog row.
 
-def join_drop_empty(selected: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Inner join of dialog rows to their phrases with text."""
-    return _join_phrases(selected, phrases, "inner")
+    Written as the inner join plus the padded rows of dialogs that have no
+    phrase with text, so that the phrase side stays the one split by
+    ``skew_join``; the ids with text are de-duplicated map-side first.
+    """
+    matched = join_drop_empty(selected, phrases)
+    with_text = filter_text_present(phrases).select(F.col("dialog_entityid").alias("dialog_id")).distinct()
+    d = selected.select(F.col("object_id").alias("dialog_id"))
+    padded = d.join(with_text, "dialog_id", "left_anti").select(
+        "dialog_id",
+        F.lit(None).cast("long").alias("phrase_id"),
+        F.lit(None).cast("timestamp_ntz").alias("phrase_time"),
+        F.lit(None).cast("string").alias("speakertype"),
+        F.lit(None).cast("string").alias("text"),
+    )
+    return matched.unionByName(padded)
 
 
 # ---------------------------------------------------------------- windows
@@ -169,7 +186,7 @@ def dialog_lines(phrases: DataFrame, only: DataFrame | None = None,
     p = phrases if all_phrases else filter_text_present(phrases)
     if only is not None:
         ids = only.select(F.col("dialog_id").alias("dialog_entityid"))
-        p = p.join(broadcast_if_small(ids), "dialog_entityid", "left_semi")
+        p = skew_join(p, ids, "dialog_entityid", "left_semi")
     grouped = p.groupBy(F.col("dialog_entityid").alias("dialog_id")).agg(
         F.count_if(F.col("text").isNotNull()).alias("n_text"),
         F.collect_list(line_item()).alias("items"),

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.operators.inference import infer_tolerant, render_prompt
+from parley.operators.joins import skew_join
 from parley.operators.offers import accepted_offers, conform_records, rejected_records
 from parley.operators.replies import classify_outcome, explode_records, select_final_reply
 from parley.functions.text import date_lit, ntz
@@ -178,7 +179,7 @@ def backfill_transcripts(dialogs: DataFrame, phrases: DataFrame, run: PricingRun
     p = filter_text_present(phrases).select(
         F.col("dialog_entityid").alias("dialog_id"), "startedat", "speakertype", "text", "loaded_at"
     )
-    seen = p.join(broadcast_if_small(k.select("run_date", "dialog_id", "as_of")), "dialog_id")
+    seen = skew_join(p, k.select("run_date", "dialog_id", "as_of"), "dialog_id", "inner")
     seen = seen.where(F.col("loaded_at") <= F.col("as_of"))
     grouped = seen.groupBy("run_date", "dialog_id").agg(F.collect_list(line_item()).alias("items"))
     lines = F.transform(F.array_sort("items"), lambda i: F.concat(i["s"], F.lit(": "), i["x"]))

@@ -14,6 +14,12 @@ log = logging.getLogger("parley")
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows; one job that stops
+    reading once the bound is passed."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only after checking that it holds at most
     ``max_rows`` rows; beyond that the join stays a shuffle join, which AQE
