@@ -33,8 +33,14 @@ def latest_dialog_version(dialogs: DataFrame) -> DataFrame:
 
 
 def dedupe_phrases(phrases: DataFrame) -> DataFrame:
-    """One row per phrase id; repeated deliveries are equal rows."""
-    return phrases.dropDuplicates(["object_id"])
+    """One row per phrase id.
+
+    Repeated deliveries of a phrase are equal rows, so the distinct rows are
+    exactly one per id. ``distinct`` groups on the whole row with hash
+    aggregation, map-side first; a subset de-duplication would need
+    ``first()`` over strings, which Spark can only run sort-based.
+    """
+    return phrases.distinct()
 
 
 def quarantine_dialogs(dialogs: DataFrame, splits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +93,7 @@ def late_phrases(phrases: DataFrame, max_delay_hours: int = 24) -> DataFrame:
     counted per dialog with partial aggregation, so a busy dialog is reduced
     map-side before its single reducer.
     """
-    p = dedupe_phrases(phrases.select("object_id", "dialog_entityid", "startedat", "loaded_at"))
+    p = phrases.select("object_id", "dialog_entityid", "startedat", "loaded_at").distinct()
     p = p.where(F.col("startedat").isNotNull())
     late = p.where(F.col("loaded_at") > F.col("startedat") + F.expr(f"INTERVAL {int(max_delay_hours)} HOURS"))
     delay = F.expr("timestampdiff(SECOND, startedat, loaded_at)")
@@ -99,12 +105,22 @@ def late_phrases(phrases: DataFrame, max_delay_hours: int = 24) -> DataFrame:
 
 def transcript_length_profile(phrases: DataFrame) -> DataFrame:
     """Per dialog: phrases, phrases with text, characters (code points),
-    distinct speakers (case-sensitive) and first and last phrase time."""
-    p = dedupe_phrases(phrases.select("object_id", "dialog_entityid", "startedat", "speakertype", "text"))
-    return p.groupBy(F.col("dialog_entityid").alias("dialog_id")).agg(
+    distinct speakers (case-sensitive) and first and last phrase time.
+
+    Copies of a phrase agree in every column, so grouping on the id with the
+    dialog, speaker and time de-duplicates them while reducing each text to
+    its length: the long texts never enter a shuffle. The per-dialog totals
+    are then aggregated map-side, so even the busiest dialog reaches its
+    reducer as one partial row per task.
+    """
+    per_phrase = phrases.groupBy("dialog_entityid", "object_id", "speakertype", "startedat").agg(
+        F.max(F.char_length("text")).alias("_chars"),
+        F.max(F.col("text").isNotNull().cast("int")).alias("_has_text"),
+    )
+    return per_phrase.groupBy(F.col("dialog_entityid").alias("dialog_id")).agg(
         F.count(F.lit(1)).alias("n_phrases"),
-        F.count("text").alias("n_text"),
-        F.coalesce(F.sum(F.char_length("text")), F.lit(0)).cast("long").alias("n_chars"),
+        F.sum("_has_text").cast("long").alias("n_text"),
+        F.coalesce(F.sum("_chars"), F.lit(0)).cast("long").alias("n_chars"),
         F.count_distinct("speakertype").cast("int").alias("n_speakers"),
         F.min("startedat").alias("first_time"),
         F.max("startedat").alias("last_time"),

@@ -43,13 +43,16 @@ def is_success(status="status") -> Column:
 def read_chat_response(calls: DataFrame) -> DataFrame:
     """One row per distinct call: ``ok``, ``reply`` and ``error`` added.
 
+    Repeated deliveries of a call are equal rows, so whole-row ``distinct``
+    (hash-aggregated) leaves one per call id.
+
     A 2xx body is read as JSON and ``reply`` is the string at choices, first
     element, message, content. ``error`` is NULL when ok, ``no_response`` when
     no status came back, ``bad_body`` for a 2xx body without a reply text, and
     the body as stored for any other status.
     """
     allow_repeated_keys(calls.sparkSession)
-    c = calls.dropDuplicates(["call_id"])
+    c = calls.distinct()
     success = is_success()
     reply = F.when(success, chat_reply("body"))
     return (

@@ -109,7 +109,7 @@ def approx_distinct_clients_per_bank(mart: DataFrame, dialogs: DataFrame, rsd: f
 
 def call_error_summary(calls: DataFrame) -> DataFrame:
     """Failed calls (no status, or outside 2xx) per run and status."""
-    c = calls.dropDuplicates(["call_id"]).where(F.col("status").isNull() | ~is_success())
+    c = calls.distinct().where(F.col("status").isNull() | ~is_success())
     return c.groupBy("run_date", "status").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count_distinct("dialog_id").alias("n_dialogs"),

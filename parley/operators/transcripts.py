@@ -94,9 +94,7 @@ def project_phrases(phrases: DataFrame) -> DataFrame:
 
 def speaker_line(phrases: DataFrame, sep: str = ": ") -> DataFrame:
     """One line per distinct phrase id: ``speaker: text``, NULL if either is NULL."""
-    return phrases.dropDuplicates(["object_id"]).select(
-        "object_id", speaker_line_expr(sep=sep).alias("line")
-    )
+    return phrases.select("object_id", speaker_line_expr(sep=sep).alias("line")).distinct()
 
 
 # ------------------------------------------------------------------ joins
