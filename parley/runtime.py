@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in reliable storage.
+    """Compute ``df`` exactly once and keep the rows in reliable storage.
 
     Model replies and decoded records are read by several outputs (mart,
     rejects, outcomes, counts); materialising them means every output sees the
-    same rows and upstream work, a model call above all, never repeats. A lost
-    executor does not lose the data, since it sits in the checkpoint folder.
+    same rows and upstream work, a model call above all, never repeats. The
+    rows are written as a Parquet table in a new folder under the session's
+    checkpoint folder and read back: one job computes them (an RDD checkpoint
+    would compute them a second time to write its files), a lost executor
+    does not lose them, and later joins see their real size.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/parley-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
