@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.runtime import materialize
+from parley.operators.joins import HOT_KEY_ROWS, heavy_keys
+from parley.runtime import is_small, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -42,3 +43,53 @@ def global_rank(df: DataFrame, key: str, name: str = "rank", partitions: int | N
         key, (F.col("_offset") + F.col("_local") + 1).alias(name)
     )
     return df.join(ranks, key)
+
+
+def _range_number(df: DataFrame, group: str, order: list, name: str, partitions: int) -> DataFrame:
+    """Row numbers within ``group`` for rows of a few very large groups.
+
+    The rows are range-partitioned on (group, order), which spreads one group
+    over many tasks, and sorted within each partition. A row's place in its
+    partition comes from its generated id; one small table, a row per
+    (partition, group) holding the first place and the count, gives each
+    partition's offset within the group. It is broadcast, being bounded by
+    the number of large groups times the number of partitions.
+    """
+    keys = [F.col(group).asc_nulls_first(), *order]
+    ranged = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    ranged = materialize(
+        ranged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .drop("_mid")
+    )
+    spans = ranged.groupBy("_part", group).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = ranged.join(F.broadcast(spans), ["_part", group])
+    number = (F.col("_local") - F.col("_first") + F.col("_offset") + 1).cast("int")
+    return numbered.withColumn(name, number).select(*df.columns, name)
+
+
+def number_within(df: DataFrame, group: str, order: list, name: str, hot_rows: int = HOT_KEY_ROWS,
+                  partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each ``group`` in ``order`` (a list of
+    sort Columns). Rows equal in group and every order column must be equal
+    rows, so that the numbering is fixed.
+
+    Ordinary groups use a window, one task per group. Groups with more than
+    ``hot_rows`` rows, found by a count aggregated map-side, are numbered by
+    ``_range_number`` instead, so that no task holds a whole busy group.
+    """
+    w = Window.partitionBy(group).orderBy(*order)
+    hot = heavy_keys(df, group, hot_rows)
+    if hot.limit(1).count() == 0:
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
+    if not is_small(hot):
+        raise ValueError(f"too many groups exceed {hot_rows} rows; raise hot_rows")
+    hot = F.broadcast(hot)
+    cold = df.join(hot, group, "left_anti").select(*df.columns)
+    cold = cold.withColumn(name, F.row_number().over(w).cast("int"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = _range_number(df.join(hot, group, "left_semi").select(*df.columns), group, order, name, n)
+    return cold.unionByName(heavy)

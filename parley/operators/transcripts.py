@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.text import ntz, speaker_line_expr
-from parley.operators.joins import skew_join
+from parley.operators.joins import HOT_KEY_ROWS, skew_join
+from parley.operators.ordering import number_within
 
 LINE_SEPARATOR = "\n"
 
@@ -145,16 +146,17 @@ def join_keep_empty(selected: DataFrame, phrases: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- windows
 
 
-def number_phrases(joined: DataFrame) -> DataFrame:
+def number_phrases(joined: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Number each dialog's rows from 1 by time (NULLs first), then speaker,
-    text and phrase id, so that the numbering is repeatable."""
-    w = Window.partitionBy("dialog_id").orderBy(
+    text and phrase id, so that the numbering is repeatable. Dialogs with
+    more than ``hot_rows`` rows are numbered across several tasks."""
+    order = [
         F.col("phrase_time").asc_nulls_first(),
         F.col("speakertype").asc_nulls_first(),
         F.col("text").asc_nulls_first(),
         F.col("phrase_id").asc_nulls_first(),
-    )
-    return joined.withColumn("phrase_order", F.row_number().over(w).cast("int"))
+    ]
+    return number_within(joined, "dialog_id", order, "phrase_order", hot_rows)
 
 
 # ----------------------------------------------------------- aggregations
