@@ -68,25 +68,28 @@ def read_chat_response(calls: DataFrame) -> DataFrame:
     )
 
 
-def select_final_reply(calls: DataFrame, run_date: date | None = None, max_attempt: int = 3) -> DataFrame:
+def select_final_reply(calls: DataFrame, run_date: date | None = None, max_attempt: int = 3,
+                       by_run: bool = False) -> DataFrame:
     """Per dialog of one run: its number of distinct calls and the reply of its
     first successful attempt within the retry budget.
 
     The first success is the smallest attempt in 1..``max_attempt`` with a
     2xx status, ties broken by earlier request time, then smaller call id.
-    One exchange on ``dialog_id``: the distinct count and the minimum are
-    both aggregated partially before it.
+    One exchange on the group key: the distinct count and the minimum are
+    both aggregated partially before it. With ``by_run`` the groups are
+    (run_date, dialog_id) over every run in ``calls``.
     """
     allow_repeated_keys(calls.sparkSession)
     c = calls if run_date is None else calls.where(F.col("run_date") == date_lit(run_date))
     good = is_success() & F.col("attempt").between(1, max_attempt)
     first = F.min(F.when(good, F.struct("attempt", "requested_at", "call_id", "body")))
-    agg = c.groupBy("dialog_id").agg(
+    keys = ["run_date", "dialog_id"] if by_run else ["dialog_id"]
+    agg = c.groupBy(*keys).agg(
         F.count_distinct("call_id").cast("int").alias("n_attempts"),
         first.alias("first"),
     )
     return agg.select(
-        "dialog_id",
+        *keys,
         "n_attempts",
         F.col("first.attempt").alias("success_attempt"),
         chat_reply(F.col("first.body")).alias("reply"),

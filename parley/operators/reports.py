@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parley.functions.json import json_long_at
 from parley.functions.text import name_key, text_key
 from parley.operators.quality import latest_dialog_version
-from parley.operators.replies import is_success, read_chat_response
+from parley.operators.replies import classify_outcome, is_success, read_chat_response, select_final_reply
 from parley.runtime import broadcast_if_small
 
 OFFER_FIELDS = (
@@ -201,3 +201,42 @@ def grounding_check(accepted: DataFrame, transcripts: DataFrame, aliases: DataFr
         F.max(F.when(F.col("kind") == "bank", hit)).alias("bank_mentioned"),
         F.max(F.when(F.col("kind") == "country", hit)).alias("country_mentioned"),
     )
+
+
+def outcomes_by_run(calls: DataFrame) -> DataFrame:
+    """Per daily run: dialogs per outcome and recovery method.
+
+    Tracks how well the model follows the prompt from run to run: a growing
+    share of method 2 (unfenced arrays) or of unparseable replies calls for
+    a prompt change.
+    """
+    classified = classify_outcome(select_final_reply(calls, by_run=True))
+    return classified.groupBy("run_date", "status", "method").agg(F.count(F.lit(1)).alias("n_dialogs"))
+
+
+def price_spread_by_country(mart: DataFrame) -> DataFrame:
+    """Per destination: competitors quoted, the cheapest and the dearest
+    commission and their spread, over distinct offers."""
+    offers = distinct_offers(mart)
+    per_bank = offers.groupBy("transfer_country", "competitor_bank").agg(
+        F.min("transfer_commission").alias("_low"), F.max("transfer_commission").alias("_high")
+    )
+    cheapest = F.min(F.struct(F.col("_low"), F.col("competitor_bank")))
+    return per_bank.groupBy("transfer_country").agg(
+        F.count(F.lit(1)).alias("n_banks"),
+        F.min("_low").alias("min_commission"),
+        F.max("_high").alias("max_commission"),
+        cheapest.getField("competitor_bank").alias("cheapest_bank"),
+    ).withColumn("spread", F.col("max_commission") - F.col("min_commission"))
+
+
+def call_latency_profile(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per run and HTTP status (NULL: no answer): calls, mean and approximate
+    median and 95th percentile of latency, to set timeouts and rate limits."""
+    q = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
+    return calls.distinct().groupBy("run_date", "status").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.avg("latency_ms").alias("avg_latency_ms"),
+        q.alias("_q"),
+    ).select("run_date", "status", "n_calls", "avg_latency_ms",
+             F.col("_q")[0].alias("p50_latency_ms"), F.col("_q")[1].alias("p95_latency_ms"))

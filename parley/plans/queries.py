@@ -359,3 +359,15 @@ def build_chat_request(spark, tables_dir):
         F.col("messages")[0]["role"].alias("role"),
         F.col("messages")[0]["content"].alias("content"),
     )
+
+
+def outcomes_by_run(spark, tables_dir):
+    return rep.outcomes_by_run(_calls(spark, tables_dir))
+
+
+def price_spread_by_country(spark, tables_dir):
+    return rep.price_spread_by_country(_t(spark, tables_dir, "price_mart"))
+
+
+def call_latency_profile(spark, tables_dir):
+    return rep.call_latency_profile(_calls(spark, tables_dir))

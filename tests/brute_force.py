@@ -60,11 +60,12 @@ def chat_reply(body):
     return content if isinstance(content, str) else None
 
 
-def final_replies(tables_dir: str) -> dict[int, dict]:
-    calls = rows(tables_dir, f"SELECT DISTINCT * FROM model_calls WHERE run_date = DATE '{RUN_DATE}'")
-    out: dict[int, dict] = {}
+def final_replies(tables_dir: str, by_run: bool = False) -> dict:
+    where = "" if by_run else f"WHERE run_date = DATE '{RUN_DATE}'"
+    calls = rows(tables_dir, f"SELECT DISTINCT * FROM model_calls {where}")
+    out: dict = {}
     for c in calls:
-        d = out.setdefault(c["dialog_id"], {"calls": []})
+        d = out.setdefault((c["run_date"], c["dialog_id"]) if by_run else c["dialog_id"], {"calls": []})
         d["calls"].append(c)
     for dialog_id, d in out.items():
         good = [c for c in d["calls"] if c["status"] is not None and 200 <= c["status"] <= 299
@@ -324,3 +325,11 @@ def run(tables_dir: str) -> dict:
         for c in out["conform_records"]
     ] if out["conform_records"] and isinstance(out["conform_records"][0], dict) else out["conform_records"]
     return out
+
+
+def outcomes_by_run(tables_dir: str) -> list[tuple]:
+    counts: dict = {}
+    for (run_date, _), d in final_replies(tables_dir, by_run=True).items():
+        status, method, _ = classify(d["reply"])
+        counts[(run_date, status, method)] = counts.get((run_date, status, method), 0) + 1
+    return [(*k, n) for k, n in counts.items()]

@@ -106,3 +106,29 @@ def test_request_body_is_json_of_the_fields(spark):
     body = json.loads(build_chat_request(df, "m").collect()[0]["body"])
     assert body == {"model": "m", "messages": [{"role": "user", "content": 'проценты 100% {x} "q" `b`'}],
                     "n": 1, "temperature": 0.01}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_outcomes_by_run(spark, sf001, scale):
+    d = sf001.replace("sf0.01", scale)
+    want = Counter(brute_force.outcomes_by_run(d))
+    got = Counter(tuple(r) for r in Q.outcomes_by_run(spark, d).collect())
+    assert got == want
+
+
+def test_call_latency_profile(spark, sf001):
+    con = duckdb.connect()
+    calls = con.execute(
+        f"SELECT DISTINCT * FROM read_parquet('{os.path.join(sf001, 'model_calls.parquet')}')").fetchall()
+    groups = {}
+    for c in calls:
+        groups.setdefault((c[2], c[5]), []).append(c[7])
+    got = {(r["run_date"], r["status"]): r for r in Q.call_latency_profile(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for k, vs in groups.items():
+        r = got[k]
+        assert r["n_calls"] == len(vs)
+        assert abs(r["avg_latency_ms"] - sum(vs) / len(vs)) < 1e-6
+        for q, v in ((0.5, r["p50_latency_ms"]), (0.95, r["p95_latency_ms"])):
+            assert sum(x <= v for x in vs) >= (q - 0.01) * len(vs)
+            assert sum(x < v for x in vs) <= (q + 0.01) * len(vs)
