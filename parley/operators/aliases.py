@@ -50,12 +50,24 @@ def canonicalize(df: DataFrame, lookup: DataFrame, column: str, kind: str,
 
 def canonicalize_names(df: DataFrame, aliases: DataFrame, columns: dict[str, str] | None = None,
                        suffix: str = "") -> DataFrame:
-    """Canonicalise several name columns; ``columns`` maps column to kind."""
+    """Canonicalise several name columns; ``columns`` maps column to kind.
+
+    The spelling keys of all columns are computed in one projection, each
+    column is joined with its kind's entries (broadcast when the dictionary
+    is small, decided once), and one final projection picks the results.
+    """
+    columns = columns or NAME_KINDS
     lookup = alias_lookup(aliases)
     small = is_small(lookup)
-    for column, kind in (columns or NAME_KINDS).items():
-        df = canonicalize(df, lookup, column, kind, column + suffix, small)
-    return df
+    keyed = df.select("*", *[name_key(c).alias(f"_k{i}") for i, c in enumerate(columns)])
+    for i, kind in enumerate(columns.values()):
+        entries = lookup.where(F.col("kind") == kind).select(
+            F.col("name_key").alias(f"_k{i}"), F.col("canonical").alias(f"_c{i}")
+        )
+        keyed = keyed.join(F.broadcast(entries) if small else entries, f"_k{i}", "left")
+    outputs = {c + suffix: F.coalesce(F.col(f"_c{i}"), F.col(c)) for i, c in enumerate(columns)}
+    kept = [F.col(c) for c in df.columns if c not in outputs]
+    return keyed.select(*kept, *[v.alias(k) for k, v in outputs.items()])
 
 
 def present_name(c) -> Column:
