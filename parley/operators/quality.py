@@ -163,3 +163,17 @@ def warn_empty_stages(report: DataFrame) -> list[str]:
 def count_offers(offers: DataFrame) -> DataFrame:
     """Offers per dialog, plus a total row whose ``dialog_id`` is NULL."""
     return offers.rollup("dialog_id").agg(F.count(F.lit(1)).alias("n_offers"))
+
+
+def checked(df: DataFrame | None, stage: str) -> DataFrame:
+    """Materialise one stage's result and check it: a missing result is an
+    error, an empty one is logged as a warning. Counting the materialised
+    rows costs no recomputation of the stage."""
+    if df is None:
+        raise MissingStage(f"no data for stage {stage}")
+    from parley.runtime import materialize
+
+    out = materialize(df)
+    if out.isEmpty():
+        log.warning("stage %s is empty", stage)
+    return out

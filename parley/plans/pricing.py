@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from parley.operators.inference import infer_tolerant, render_prompt
 from parley.operators.joins import skew_join
+from parley.operators.quality import stage_check, warn_empty_stages
 from parley.operators.offers import accepted_offers, conform_records, rejected_records
 from parley.operators.replies import classify_outcome, explode_records, select_final_reply
 from parley.functions.text import date_lit, ntz
@@ -40,6 +41,7 @@ from parley.operators.transcripts import (
     select_dialogs,
 )
 from parley.runtime import broadcast_if_small, materialize
+from parley.sources.sinks import write_if_nonempty
 from parley.settings import RECORDED_RUN_DATES, RUN_START_TIME, PricingRun
 
 log = logging.getLogger("parley")
@@ -208,3 +210,15 @@ def run_with_model(dialogs: DataFrame, phrases: DataFrame, aliases: DataFrame, c
         "reply",
     )
     return finish_run(selected, phrases, transcripts, replies, aliases, run)
+
+
+def store_run(result: PricingResult, target: str, loaded_at: datetime, mode: str = "append") -> bool:
+    """Report the run's stage counts (warning on empty stages) and store its
+    offers at ``target`` only when there are any; with none the target is
+    left untouched. The echo flag is not a mart column: every offer already
+    carries the dialog its reply came from. Returns whether rows were written."""
+    warn_empty_stages(materialize(stage_check(result.stages())))
+    rows = result.mart.drop("id_mismatch").withColumn(
+        "loaded_at", F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    )
+    return write_if_nonempty(rows, target, mode)

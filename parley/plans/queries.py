@@ -95,10 +95,12 @@ def recent_transcripts_calendar(spark, tables_dir):
 
 
 def recent_transcripts_rolling(spark, tables_dir):
-    return tr.recent_transcripts(
+    """The second job's extraction, checked as that job does: the result is
+    materialised, a missing one is an error and an empty one a warning."""
+    return qa.checked(tr.recent_transcripts(
         _t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"),
         RUN.split, RUN.as_of, RUN.days, "rolling", keep_empty=False,
-    )
+    ), "transcripts")
 
 
 def assemble_transcripts(spark, tables_dir):
@@ -240,8 +242,11 @@ def mart_rejects(spark, tables_dir):
 
 
 def stage_check(spark, tables_dir):
-    """Row and column counts of every stage of the flagship run."""
-    return qa.stage_check(pricing_run(spark, tables_dir).stages())
+    """Row and column counts of every stage of the flagship run; empty stages
+    are logged as warnings."""
+    report = materialize(qa.stage_check(pricing_run(spark, tables_dir).stages()))
+    qa.warn_empty_stages(report)
+    return report
 
 
 def count_offers(spark, tables_dir):

@@ -132,3 +132,20 @@ def test_call_latency_profile(spark, sf001):
         for q, v in ((0.5, r["p50_latency_ms"]), (0.95, r["p95_latency_ms"])):
             assert sum(x <= v for x in vs) >= (q - 0.01) * len(vs)
             assert sum(x < v for x in vs) <= (q + 0.01) * len(vs)
+
+
+def test_store_run_writes_only_with_offers(spark, sf001, tmp_path, caplog):
+    import logging
+    from datetime import datetime
+    from parley.plans import pricing
+
+    result = Q.pricing_run(spark, sf001)
+    target = str(tmp_path / "mart")
+    assert pricing.store_run(result, target, datetime(2026, 1, 11, 15, 30)) is True
+    stored = spark.read.parquet(target)
+    assert stored.count() == result.mart.count()
+    assert "id_mismatch" not in stored.columns and "loaded_at" in stored.columns
+    empty = pricing.PricingResult(**{**result.__dict__, "mart": result.mart.where("false")})
+    with caplog.at_level(logging.WARNING, logger="parley"):
+        assert pricing.store_run(empty, str(tmp_path / "other"), datetime(2026, 1, 11)) is False
+    assert "mart is empty" in caplog.text and not (tmp_path / "other").exists()
