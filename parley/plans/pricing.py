@@ -99,13 +99,20 @@ def dialog_outcomes(selected_ids: DataFrame, classified: DataFrame, conformed: D
 
 
 def finish_run(selected: DataFrame, phrases: DataFrame, transcripts: DataFrame,
-               replies: DataFrame, aliases: DataFrame, run: PricingRun) -> PricingResult:
-    """Classify, decode and conform replies of the selected dialogs."""
+               replies: DataFrame, aliases: DataFrame, run: PricingRun,
+               keep_records: bool = True) -> PricingResult:
+    """Classify, decode and conform replies of the selected dialogs.
+
+    Classified replies are always materialised. ``keep_records`` also
+    materialises the conformed records, which pays off when several outputs
+    (mart, rejects, outcomes, stage counts) read them; a caller that reads
+    only one output can skip it.
+    """
     ids = dialog_multiplicity(selected).select("dialog_id")
     classified = materialize(classify_outcome(replies))
-    conformed = materialize(
-        conform_records(explode_records(classified), aliases, run.home_bank, run.home_country)
-    )
+    conformed = conform_records(explode_records(classified), aliases, run.home_bank, run.home_country)
+    if keep_records:
+        conformed = materialize(conformed)
     return PricingResult(
         selected=selected,
         phrases_present=filter_text_present(phrases),
@@ -120,7 +127,7 @@ def finish_run(selected: DataFrame, phrases: DataFrame, transcripts: DataFrame,
 
 
 def run_from_log(dialogs: DataFrame, phrases: DataFrame, calls: DataFrame, aliases: DataFrame,
-                 run: PricingRun) -> PricingResult:
+                 run: PricingRun, keep_records: bool = True) -> PricingResult:
     """The whole job with the logged replies of ``run.run_date`` standing in
     for the model. Dialogs outside the selection are ignored even when they
     have replies; selected dialogs without a reply give no offers."""
@@ -128,7 +135,7 @@ def run_from_log(dialogs: DataFrame, phrases: DataFrame, calls: DataFrame, alias
     ids = dialog_multiplicity(selected).select("dialog_id")
     replies = select_final_reply(calls, run.run_date, run.max_attempts)
     replies = replies.join(broadcast_if_small(ids), "dialog_id", "left_semi")
-    return finish_run(selected, phrases, transcripts, replies, aliases, run)
+    return finish_run(selected, phrases, transcripts, replies, aliases, run, keep_records)
 
 
 def pending_dialogs(selected_ids: DataFrame, calls: DataFrame, run: PricingRun) -> DataFrame:

@@ -222,10 +222,12 @@ def resolve_alias_chains(spark, tables_dir):
 # ------------------------------------------------------------ flagship job
 
 
-def pricing_run(spark, tables_dir) -> pricing.PricingResult:
+def pricing_run(spark, tables_dir, keep_records: bool = False) -> pricing.PricingResult:
+    """The flagship run over the logged replies. Each query below reads one
+    output, so conformed records are not materialised unless asked."""
     return pricing.run_from_log(
         _t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"),
-        _calls(spark, tables_dir), _aliases(spark, tables_dir), RUN,
+        _calls(spark, tables_dir), _aliases(spark, tables_dir), RUN, keep_records,
     )
 
 
@@ -244,7 +246,7 @@ def mart_rejects(spark, tables_dir):
 def stage_check(spark, tables_dir):
     """Row and column counts of every stage of the flagship run; empty stages
     are logged as warnings."""
-    report = materialize(qa.stage_check(pricing_run(spark, tables_dir).stages()))
+    report = materialize(qa.stage_check(pricing_run(spark, tables_dir, keep_records=True).stages()))
     qa.warn_empty_stages(report)
     return report
 
