@@ -34,3 +34,12 @@ def test_global_rank(spark):
     got = {r["k"]: r["rank"] for r in global_rank(df, "k", partitions=5).collect()}
     keys = sorted(got)
     assert [got[k] for k in keys] == list(range(1, len(keys) + 1))
+
+
+def test_busy_dialog_lines_sorted_across_tasks(spark, sf001):
+    from parley.operators.transcripts import dialog_lines
+    phrases = load(spark, sf001, "phrases")
+    plain = {r["dialog_id"]: (r["n_text"], r["lines"]) for r in dialog_lines(phrases).collect()}
+    split = {r["dialog_id"]: (r["n_text"], r["lines"]) for r in dialog_lines(phrases, hot_rows=30).collect()}
+    assert split == plain
+    assert max(n for n, _ in plain.values()) > 30
