@@ -27,9 +27,10 @@ HOT_KEY_ROWS = 5_000_000
 _SUPPORTED = ("inner", "left", "left_outer", "left_semi", "left_anti")
 
 
-def heavy_keys(big: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def heavy_keys(big: DataFrame, key: str | list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Keys of ``big`` with more than ``hot_rows`` rows (one row per key)."""
-    return big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    return big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(*keys)
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",

@@ -179,40 +179,55 @@ def _sorted_lines(items: Column) -> Column:
     return F.transform(F.array_sort(items), lambda i: F.concat(i["s"], F.lit(": "), i["x"]))
 
 
-def _lines_in_one_task(p: DataFrame) -> DataFrame:
-    grouped = p.groupBy(F.col("dialog_entityid").alias("dialog_id")).agg(
+def _lines_in_one_task(p: DataFrame, group: list[str]) -> DataFrame:
+    grouped = p.groupBy(*group).agg(
         F.count_if(F.col("text").isNotNull()).alias("n_text"),
         F.collect_list(line_item()).alias("items"),
     )
-    return grouped.select("dialog_id", "n_text", _sorted_lines(F.col("items")).alias("lines"))
+    return grouped.select(*group, "n_text", _sorted_lines(F.col("items")).alias("lines"))
 
 
-def _lines_across_tasks(p: DataFrame, partitions: int) -> DataFrame:
-    """Lines of very busy dialogs, sorted by many tasks.
+def _lines_across_tasks(p: DataFrame, group: list[str], partitions: int) -> DataFrame:
+    """Lines of very busy groups, sorted by many tasks.
 
-    The phrases are range-partitioned on (dialog, sort key), so one dialog is
+    The phrases are range-partitioned on (group, sort key), so one group is
     spread over consecutive partitions, each holding a contiguous stretch of
-    its order. Each (partition, dialog) stretch is sorted on its own; the
-    dialog's value is then the stretches concatenated in partition order.
+    its order. Each (partition, group) stretch is sorted on its own; the
+    group's value is then the stretches concatenated in partition order.
     """
-    key = [F.col("dialog_entityid"), F.col("startedat").isNotNull(), F.col("startedat"),
+    key = [*[F.col(g) for g in group], F.col("startedat").isNotNull(), F.col("startedat"),
            F.col("speakertype"), F.col("text")]
     ranged = p.repartitionByRange(partitions, *key).withColumn("_part", F.spark_partition_id())
-    stretches = ranged.groupBy("_part", "dialog_entityid").agg(
+    stretches = ranged.groupBy("_part", *group).agg(
         F.count_if(F.col("text").isNotNull()).alias("_n"),
         F.collect_list(line_item()).alias("items"),
-    ).select("_part", "dialog_entityid", "_n", _sorted_lines(F.col("items")).alias("_lines"))
-    whole = stretches.groupBy(F.col("dialog_entityid").alias("dialog_id")).agg(
+    ).select("_part", *group, "_n", _sorted_lines(F.col("items")).alias("_lines"))
+    whole = stretches.groupBy(*group).agg(
         F.sum("_n").alias("n_text"),
         F.array_sort(F.collect_list(F.struct("_part", "_lines"))).alias("_stretches"),
     )
     return whole.select(
-        "dialog_id",
+        *group,
         "n_text",
         F.flatten(F.transform("_stretches", lambda c: c["_lines"])).alias("lines"),
     )
 
 
+def ordered_lines(p: DataFrame, group: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Per group of phrase rows: ``n_text`` rows with text and ``lines`` in
+    transcript order. Groups with more than ``hot_rows`` rows are sorted
+    across several tasks; each group's result is still one row."""
+    p = p.select(*group, "startedat", "speakertype", "text")
+    hot = heavy_keys(p, group, hot_rows)
+    if hot.limit(1).count() == 0:
+        return _lines_in_one_task(p, group)
+    hot = F.broadcast(hot)
+    n = int(p.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cold = _lines_in_one_task(p.join(hot, group, "left_anti"), group)
+    busy = _lines_across_tasks(p.join(hot, group, "left_semi"), group, n)
+    return cold.unionByName(busy)
+
+
 def dialog_lines(phrases: DataFrame, only: DataFrame | None = None,
                  all_phrases: bool = False, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per dialog: ``n_text`` phrases with text and ``lines`` in order.
@@ -220,22 +235,12 @@ def dialog_lines(phrases: DataFrame, only: DataFrame | None = None,
     ``only`` (a frame with a ``dialog_id`` column, one row per id) restricts
     the phrases before the shuffle. By default only dialogs with a phrase
     with text appear; ``all_phrases`` keeps every dialog that has a phrase.
-    Dialogs with more than ``hot_rows`` phrases are sorted across several
-    tasks; their result is still one row.
     """
     p = phrases if all_phrases else filter_text_present(phrases)
     if only is not None:
         ids = only.select(F.col("dialog_id").alias("dialog_entityid"))
         p = skew_join(p, ids, "dialog_entityid", "left_semi")
-    p = p.select("dialog_entityid", "startedat", "speakertype", "text")
-    hot = heavy_keys(p, "dialog_entityid", hot_rows)
-    if hot.limit(1).count() == 0:
-        return _lines_in_one_task(p)
-    hot = F.broadcast(hot)
-    n = int(p.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cold = _lines_in_one_task(p.join(hot, "dialog_entityid", "left_anti"))
-    busy = _lines_across_tasks(p.join(hot, "dialog_entityid", "left_semi"), n)
-    return cold.unionByName(busy)
+    return ordered_lines(p.withColumnRenamed("dialog_entityid", "dialog_id"), ["dialog_id"], hot_rows)
 
 
 def repeat_lines(lines: Column, k: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.operators.inference import infer_tolerant, render_prompt
-from parley.operators.joins import skew_join
+from parley.operators.joins import HOT_KEY_ROWS, skew_join
 from parley.operators.quality import stage_check, warn_empty_stages
 from parley.operators.offers import accepted_offers, conform_records, rejected_records
 from parley.operators.replies import classify_outcome, explode_records, select_final_reply
@@ -36,7 +36,7 @@ from parley.operators.transcripts import (
     filter_split,
     filter_text_present,
     join_lines,
-    line_item,
+    ordered_lines,
     repeat_lines,
     select_dialogs,
 )
@@ -159,7 +159,8 @@ def pending_dialogs(selected_ids: DataFrame, calls: DataFrame, run: PricingRun)
 
 
 def backfill_transcripts(dialogs: DataFrame, phrases: DataFrame, run: PricingRun,
-                         run_dates=RECORDED_RUN_DATES, start_time=RUN_START_TIME) -> DataFrame:
+                         run_dates=RECORDED_RUN_DATES, start_time=RUN_START_TIME,
+                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Calendar-day transcripts as each daily run saw them.
 
     A run at ``start_time`` of its date saw only rows loaded by then. Each
@@ -190,10 +191,8 @@ def backfill_transcripts(dialogs: DataFrame, phrases: DataFrame, run: PricingRun
     )
     seen = skew_join(p, k.select("run_date", "dialog_id", "as_of"), "dialog_id", "inner")
     seen = seen.where(F.col("loaded_at") <= F.col("as_of"))
-    grouped = seen.groupBy("run_date", "dialog_id").agg(F.collect_list(line_item()).alias("items"))
-    lines = F.transform(F.array_sort("items"), lambda i: F.concat(i["s"], F.lit(": "), i["x"]))
-    out = k.join(grouped, ["run_date", "dialog_id"], "left")
-    text = F.coalesce(F.array_join(repeat_lines(lines, F.col("k")), "\n"), F.lit(""))
+    out = k.join(ordered_lines(seen, ["run_date", "dialog_id"], hot_rows), ["run_date", "dialog_id"], "left")
+    text = F.coalesce(F.array_join(repeat_lines(F.col("lines"), F.col("k")), "\n"), F.lit(""))
     return out.select("run_date", "dialog_id", text.alias("full_dialog_text"))
 
 

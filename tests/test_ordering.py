@@ -43,3 +43,11 @@ def test_busy_dialog_lines_sorted_across_tasks(spark, sf001):
     split = {r["dialog_id"]: (r["n_text"], r["lines"]) for r in dialog_lines(phrases, hot_rows=30).collect()}
     assert split == plain
     assert max(n for n, _ in plain.values()) > 30
+
+
+def test_backfill_same_with_busy_groups_split(spark, sf001):
+    from parley.plans.pricing import backfill_transcripts
+    d, p = load(spark, sf001, "dialogs"), load(spark, sf001, "phrases")
+    plain = Counter(map(tuple, backfill_transcripts(d, p, Q.RUN).collect()))
+    split = Counter(map(tuple, backfill_transcripts(d, p, Q.RUN, hot_rows=10).collect()))
+    assert split == plain
