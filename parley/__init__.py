@@ -19,4 +19,3 @@ Layout:
   jobs on Structured Streaming.
 """
 
-__all__ = ["settings"]

@@ -32,22 +32,6 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     )
 
 
-def canonicalize(df: DataFrame, lookup: DataFrame, column: str, kind: str,
-                 output: str | None = None, small: bool | None = None) -> DataFrame:
-    """Replace ``column`` by its official form; unknown names pass through
-    unchanged and NULL stays NULL. One step only: a canonical that is itself
-    an alias is not followed. ``small`` says whether the lookup is known to
-    be small enough to broadcast; when None it is checked here."""
-    output = output or column
-    entries = lookup.where(F.col("kind") == kind).select(
-        F.col("name_key").alias("_k"), F.col("canonical").alias("_canon")
-    )
-    if small is None:
-        small = is_small(entries)
-    joined = df.withColumn("_k", name_key(column)).join(F.broadcast(entries) if small else entries, "_k", "left")
-    return joined.withColumn(output, F.coalesce(F.col("_canon"), F.col(column))).drop("_k", "_canon")
-
-
 def canonicalize_names(df: DataFrame, aliases: DataFrame, columns: dict[str, str] | None = None,
                        suffix: str = "") -> DataFrame:
     """Canonicalise several name columns; ``columns`` maps column to kind.

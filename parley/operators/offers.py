@@ -82,7 +82,9 @@ def commission_value() -> Column:
     )
 
 
-def _text_of(k: str) -> Column:
+def value_text(k: str) -> Column:
+    """Text of an offer key's value: a string's content, any other value's
+    JSON text; NULL when absent or null."""
     return F.when(_given(k), F.col(f"{k}__text"))
 
 
@@ -122,9 +124,9 @@ def conform_records(records: DataFrame, aliases: DataFrame, home_bank: str = HOM
         echoed_id().alias("echoed"),
         F.when(F.col("kind") == "object", id_mismatch()).alias("id_mismatch"),
         commission_value().alias("transfer_commission"),
-        _text_of("transfer_country").alias("raw_country"),
-        _text_of("competitor_bank").alias("raw_bank"),
-        _text_of("transfer_currency").alias("raw_currency"),
+        value_text("transfer_country").alias("raw_country"),
+        value_text("competitor_bank").alias("raw_bank"),
+        value_text("transfer_currency").alias("raw_currency"),
         fx_cost_value().alias("fx_norm"),
         rate_value().alias("rate_text"),
     )
@@ -185,7 +187,7 @@ def parse_commission(records: DataFrame) -> DataFrame:
 def canonical_names(records: DataFrame, aliases: DataFrame) -> DataFrame:
     """Official country, bank and currency names of object elements."""
     f = _objects(records).select(
-        "dialog_id", "pos", *[_text_of(c).alias(c) for c in NAME_KINDS]
+        "dialog_id", "pos", *[value_text(c).alias(c) for c in NAME_KINDS]
     )
     return canonicalize_names(f, aliases)
 
@@ -199,7 +201,7 @@ def default_optionals(records: DataFrame, aliases: DataFrame) -> DataFrame:
         "dialog_id",
         "pos",
         fx_cost_value().alias("fx_control_cost"),
-        _text_of("transfer_currency").alias("transfer_currency"),
+        value_text("transfer_currency").alias("transfer_currency"),
         rate_value().alias("exchange_rate"),
     )
     f = canonicalize_names(f, aliases, {"transfer_currency": NAME_KINDS["transfer_currency"]})
@@ -216,8 +218,8 @@ def require_core_fields(records: DataFrame) -> DataFrame:
     f = _objects(records).select(
         "dialog_id",
         "pos",
-        _text_of("competitor_bank").alias("bank"),
-        _text_of("transfer_country").alias("country"),
+        value_text("competitor_bank").alias("bank"),
+        value_text("transfer_country").alias("country"),
         commission_value().alias("commission"),
     )
     reason = (

@@ -211,7 +211,7 @@ def exclude_offers(spark, tables_dir):
 
 def unknown_names(spark, tables_dir):
     recs = of.offer_fields(_records(spark, tables_dir).where(F.col("kind") == "object"))
-    names = recs.select(*[of._text_of(c).alias(c) for c in al.NAME_KINDS])
+    names = recs.select(*[of.value_text(c).alias(c) for c in al.NAME_KINDS])
     return al.unknown_names(names, _aliases(spark, tables_dir))
 
 

@@ -82,18 +82,3 @@ DECLARED = {
     "splits": SPLITS,
     "price_mart": PRICE_MART,
 }
-
-# Columns of one run's offers: the mart fields plus the flag for a model that
-# echoed another dialog's id.
-OFFER_COLUMNS = (
-    "dialog_id",
-    "transfer_country",
-    "transfer_commission",
-    "competitor_bank",
-    "fx_control_cost",
-    "transfer_currency",
-    "exchange_rate",
-    "id_mismatch",
-)
-
-MART_COLUMNS = tuple(f.name for f in PRICE_MART.fields)

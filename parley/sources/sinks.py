@@ -6,7 +6,6 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parley.runtime import materialize
 

@@ -4,7 +4,6 @@ All replies here are made up for the test.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from parley.operators.replies import classify_outcome, explode_records
 
