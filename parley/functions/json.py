@@ -124,12 +124,6 @@ def variant_kind(v) -> Column:
     )
 
 
-def variant_is_integer(v) -> Column:
-    """True for a JSON number written without fraction or exponent."""
-    t = F.schema_of_variant(col_(v))
-    return t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | t.rlike(r"^DECIMAL\(\d+,0\)$")
-
-
 def chat_reply(body, path: str = "$.choices[0].message.content") -> Column:
     """The string at ``path`` of a JSON response body, escapes decoded.
 
@@ -146,7 +140,13 @@ def chat_reply(body, path: str = "$.choices[0].message.content") -> Column:
 
 def json_long_at(body, path: str) -> Column:
     """The integer at ``path`` of a JSON text; NULL when absent, not strict
-    JSON or not an integer."""
+    JSON, or not a number written without fraction or exponent.
+
+    The variant type alone cannot tell ``10`` from ``10.0`` (it stores both
+    as an exact decimal of scale 0), so the number's printed text decides.
+    """
     body = col_(body)
     value = F.variant_get(F.try_parse_json(body), path, "variant")
-    return F.when(json_valid(body) & variant_is_integer(value), F.try_variant_get(value, "$", "bigint"))
+    text = F.get_json_object(body, path)
+    integer = (variant_kind(value) == "number") & text.rlike(r"^-?[0-9]+$")
+    return F.when(json_valid(body) & integer, text.try_cast("bigint"))

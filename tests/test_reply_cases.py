@@ -80,3 +80,12 @@ def test_repeated_key_keeps_last_value(spark):
     rec = explode_records(classify_outcome(df))
     from parley.operators.offers import parse_commission
     assert parse_commission(rec).collect()[0]["transfer_commission"] == 2.5
+
+
+@pytest.mark.parametrize("tokens,expected", [("3922", 3922), ("3922.0", None), ('"3922"', None), ("null", None),
+                                             ("1e3", None), ("-5", -5)])
+def test_integer_at_path(spark, tokens, expected):
+    from parley.functions.json import json_long_at
+    body = '{"usage": {"total_tokens": %s}}' % tokens
+    df = spark.createDataFrame([(body,)], "body string")
+    assert df.select(json_long_at("body", "$.usage.total_tokens").alias("n")).collect()[0]["n"] == expected
