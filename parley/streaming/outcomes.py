@@ -53,8 +53,12 @@ def start_outcome_stream(call_stream: DataFrame, sink_dir: str, checkpoint_locat
 
 
 def current_outcomes(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """One row per run and dialog: the outcome of its latest batch."""
-    emitted = spark.read.parquet(sink_dir)
+    """One row per run and dialog: the outcome of its latest batch (no rows
+    before the first batch)."""
+    try:
+        emitted = spark.read.parquet(sink_dir)
+    except Exception:
+        return spark.createDataFrame([], "run_date date, dialog_id bigint, status string, method int")
     latest = emitted.groupBy("run_date", "dialog_id").agg(
         F.max(F.struct("batch_id", "status", "method")).alias("_l")
     )

@@ -149,3 +149,20 @@ def test_store_run_writes_only_with_offers(spark, sf001, tmp_path, caplog):
     with caplog.at_level(logging.WARNING, logger="parley"):
         assert pricing.store_run(empty, str(tmp_path / "other"), datetime(2026, 1, 11)) is False
     assert "mart is empty" in caplog.text and not (tmp_path / "other").exists()
+
+
+def test_run_with_nothing_selected(spark, sf001, tmp_path):
+    from datetime import date, datetime
+    from parley.plans import pricing
+    from parley.settings import PricingRun
+    from parley.sources.tables import load
+
+    run = PricingRun(as_of=datetime(2031, 1, 1), run_date=date(2031, 1, 1))
+    result = pricing.run_from_log(load(spark, sf001, "dialogs"), load(spark, sf001, "phrases"),
+                                  load(spark, sf001, "model_calls"), load(spark, sf001, "aliases"), run)
+    assert result.transcripts.count() == 0 and result.mart.count() == 0
+    assert result.outcomes.count() == 0 and result.rejects.count() == 0
+    assert pricing.store_run(result, str(tmp_path / "mart"), run.as_of) is False
+    assert not (tmp_path / "mart").exists()
+    assert pricing.backfill_transcripts(load(spark, sf001, "dialogs"), load(spark, sf001, "phrases"), run,
+                                        run_dates=[date(2031, 1, 1)]).count() == 0
