@@ -240,3 +240,27 @@ def call_latency_profile(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
         q.alias("_q"),
     ).select("run_date", "status", "n_calls", "avg_latency_ms",
              F.col("_q")[0].alias("p50_latency_ms"), F.col("_q")[1].alias("p95_latency_ms"))
+
+
+def daily_prompt_volume(dialogs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Per business line and day of dialog start: dialogs, phrases and
+    characters of phrase text, to size the model calls of a run.
+
+    Phrases are reduced to one row per dialog first (copies removed on the
+    phrase id, texts reduced to their lengths, totals aggregated map-side),
+    then joined with each dialog's latest header; dialogs without phrases
+    count with zero phrases.
+    """
+    per_phrase = phrases.groupBy("dialog_entityid", "object_id").agg(
+        F.max(F.char_length("text")).alias("_chars")
+    )
+    per_dialog = per_phrase.groupBy(F.col("dialog_entityid").alias("dialog_id")).agg(
+        F.count(F.lit(1)).alias("_phrases"), F.coalesce(F.sum("_chars"), F.lit(0)).alias("_chars")
+    )
+    heads = _dialog_facts(dialogs, "split_entityid", "startedat").where(F.col("startedat").isNotNull())
+    rows = heads.join(per_dialog, "dialog_id", "left")
+    return rows.groupBy("split_entityid", F.to_date("startedat").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_dialogs"),
+        F.coalesce(F.sum("_phrases"), F.lit(0)).cast("long").alias("n_phrases"),
+        F.coalesce(F.sum("_chars"), F.lit(0)).cast("long").alias("n_chars"),
+    )

@@ -378,3 +378,7 @@ def price_spread_by_country(spark, tables_dir):
 
 def call_latency_profile(spark, tables_dir):
     return rep.call_latency_profile(_calls(spark, tables_dir))
+
+
+def daily_prompt_volume(spark, tables_dir):
+    return rep.daily_prompt_volume(_t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"))
