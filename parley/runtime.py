@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -38,9 +39,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session names none (a local run or a test) is a private
-    temporary folder made and registered for the rest of the session.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``;
+    without one the job stops with an error, since executors would each write
+    to a disk of their own. A local session that names none gets a private
+    temporary folder for the rest of the session.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,10 +52,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="parley-checkpoint-"))
     return sc.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession) -> str:
+    """A new folder name under the shared checkpoint folder. What is written
+    there is removed when the session's process ends."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/parley-{uuid.uuid4().hex}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = target.getFileSystem(conf)
+    files.mkdirs(target.getParent())
+    files.deleteOnExit(target)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` exactly once and keep the rows in reliable storage.
 
@@ -63,9 +79,10 @@ def materialize(df: DataFrame) -> DataFrame:
     rows are written as a Parquet table in a new folder under the session's
     checkpoint folder and read back: one job computes them (an RDD checkpoint
     would compute them a second time to write its files), a lost executor
-    does not lose them, and later joins see their real size.
+    does not lose them, and later joins see their real size. The folder goes
+    when the session's process ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/parley-{uuid.uuid4().hex}"
+    path = run_folder(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
