@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.llm.batches import map_texts, text_slices
 from parley.llm.hashing import KeyIndex
+from parley.llm.samples import chosen_keys
 
 UNKNOWN = "und"
 _U = np.uint64
@@ -99,9 +100,7 @@ def learn_languages(
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")
     )
-    by_hash = Window.partitionBy("language").orderBy(F.xxhash64("key"), "key")
-    chosen = rows.select("key", "language").withColumn("n", F.row_number().over(by_hash))
-    chosen = chosen.where(F.col("n") <= per_language).select("key").distinct()
+    chosen = chosen_keys(rows, "key", "language", per_language)
 
     def count(batches):
         for batch, data, bounds in text_slices(batches, "text"):

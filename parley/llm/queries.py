@@ -7,9 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.llm.archives import read_bundles, write_bundles
 from parley.llm.languages import identify_languages, learn_languages
 from parley.llm.pieces import encode_pieces
+from parley.llm.quality import apply_quality_rules
 from parley.llm.token_counts import count_tokens
+from parley.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -52,3 +55,32 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     trees = learn_languages(docs.where(~held_out))
     found = identify_languages(docs.select("doc_id", "text"), trees, drop=("text",))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document. A fifth of the labels is held out
+    from learning, to measure accuracy on."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 5) == 0
+    model = learn_toxicity(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model, drop=("text",))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of every document and whether the rules keep it, with
+    at most one good document in twenty rejected in any language."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    judged = apply_quality_rules(docs, _table(spark, sf_dir, "labels"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive every page, equal payloads once, and read the archives back."""
+    records = read_bundles(write_bundles(_table(spark, sf_dir, "pages")))
+    page = lambda name: F.nullif(F.regexp_replace(name, "^urn:page:", ""), F.lit("")).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
