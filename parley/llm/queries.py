@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parley.llm.archives import read_bundles, write_bundles
 from parley.llm.languages import identify_languages, learn_languages
+from parley.llm.near_duplicates import group_near_duplicates
 from parley.llm.pieces import encode_pieces
 from parley.llm.quality import apply_quality_rules
 from parley.llm.token_counts import count_tokens
@@ -84,3 +85,9 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent; one
+    document of each group is kept."""
+    return group_near_duplicates(_table(spark, sf_dir, "documents"), percent=85)
