@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from parley.llm.archives import read_bundles, write_bundles
 from parley.llm.languages import identify_languages, learn_languages
+from parley.llm.mixing import mix_sources, tempered_weights
 from parley.llm.near_duplicates import group_near_duplicates
+from parley.llm.near_vectors import group_near_vectors
 from parley.llm.pieces import encode_pieces
 from parley.llm.quality import apply_quality_rules
+from parley.llm.repeats import remove_repeats
 from parley.llm.token_counts import count_tokens
 from parley.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -91,3 +94,23 @@ def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent; one
     document of each group is kept."""
     return group_near_duplicates(_table(spark, sf_dir, "documents"), percent=85)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that
+    occur more than once in all documents."""
+    kept = remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"), width=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The order in which training reads all documents, so that at any point
+    each source has the share that the root of its size gives it."""
+    docs = _table(spark, sf_dir, "documents")
+    mixed = mix_sources(docs.select("doc_id", "source", "text"), tempered_weights(docs))
+    return mixed.select("doc_id", "source", F.octet_length("text").alias("n_bytes"), "mix_slot", "mix_offset")
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return group_near_vectors(_table(spark, sf_dir, "embeddings"), least=0.95)
