@@ -12,7 +12,8 @@ As in induced sorting, a sample of suffixes is sorted and settles the rest:
   means that no string of its run is repeated, and most tuples go here.
 * Induce. If all bytes that a run covers are met again around the same anchor,
   every string of the run is repeated. The runs left lie on the edges of
-  repeats; only they are taken apart into single strings and sorted again.
+  repeats; only they are cut into shorter runs, whose strings have more bytes
+  in common, and sorted again, down to single strings.
 
 Names are counted map-side first, so a passage that very many texts share is
 no burden to one task, and no text is gathered with others.
@@ -33,6 +34,7 @@ from parley.runtime import broadcast_if_small, materialize
 _U = np.uint64
 _FIRST, _SECOND = byte_values(21), byte_values(22)
 SPANS_BROADCAST_BYTES = 64 << 20
+NAMES_BROADCAST_ROWS = 500_000
 
 
 def anchored_runs(first: SpanHasher, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,73 +62,84 @@ def anchored_runs(first: SpanHasher, bounds: np.ndarray, width: int) -> tuple[np
     return anchor[starts[kept]], starts[kept], ends[kept]
 
 
+def _tuples(rows, bounds, of, first, second, start, count, before, step, width) -> pa.RecordBatch:
+    """Runs by their text, first string, number of strings and distance to the
+    anchor, with two names: ``core`` of bytes that all strings with such an
+    anchor share, and ``whole`` of all the bytes that the run covers."""
+    anchor = start + before
+    if step:  # strings whose distances to the anchor differ by less than ``step``
+        near = before // step * step
+        core = first.spans(anchor - near, anchor - near - step + 1 + width) + near.astype(_U)
+    else:
+        core = first.spans(anchor, anchor + width // 2)
+    whole = second.spans(start, start + count - 1 + width) + before.astype(_U)
+    columns = (start - bounds[of], count, before)
+    return pa.RecordBatch.from_arrays(
+        [rows.column("id").take(pa.array(of)), *(pa.array(c.astype(np.int32)) for c in columns), *(pa.array(n.view(np.int64)) for n in (core, whole))],
+        names=["id", "start", "count", "before", "core", "whole"],
+    )
+
+
+_TUPLE = "id long, start int, count int, before int, core long, whole long"
+
+
 def _runs(docs: DataFrame, width: int) -> DataFrame:
-    """Every text's runs: anchor, offsets of the last and first string before
-    it, and the names of the anchor and of all the bytes covered."""
+    """Every text's runs."""
 
     def run(batches):
         for rows, data, bounds in text_slices(batches, "text"):
             first = SpanHasher(data, _FIRST)
-            anchor, starts, ends = anchored_runs(first, bounds, width)
-            of = np.searchsorted(bounds, starts, "right") - 1
-            whole = SpanHasher(data, _SECOND).spans(starts, ends - 1 + width) + (anchor - starts).astype(_U)
-            yield pa.RecordBatch.from_arrays([
-                rows.column("id").take(pa.array(of)), pa.array(starts - bounds[of]), pa.array((ends - starts).astype(np.int32)),
-                pa.array(first.spans(anchor, anchor + width // 2).view(np.int64)), pa.array(whole.view(np.int64)),
-            ], names=["id", "start", "count", "core", "whole"])
+            anchor, start, end = anchored_runs(first, bounds, width)
+            of = np.searchsorted(bounds, start, "right") - 1
+            yield _tuples(rows, bounds, of, first, SpanHasher(data, _SECOND), start, end - start, anchor - start, 0, width)
 
-    return docs.mapInArrow(run, "id long, start long, count int, core long, whole long")
+    return docs.mapInArrow(run, _TUPLE)
 
 
-def _strings(docs: DataFrame, width: int) -> DataFrame:
-    """The single strings of each text's ``open`` runs, with two names each."""
+def _cut(docs: DataFrame, width: int, step: int) -> DataFrame:
+    """Each text's ``open`` runs, cut where the distance to the anchor passes a
+    multiple of ``step``."""
 
     def run(batches):
         for rows, data, bounds in text_slices(batches, "text"):
             runs = rows.column("open")
             of = np.repeat(np.arange(len(runs)), np.asarray(runs.value_lengths()))
-            flat = runs.flatten()
-            counts = flat.field("count").to_numpy()
-            before = np.repeat(np.cumsum(counts) - counts, counts)
-            start = np.repeat(flat.field("start").to_numpy(), counts) + np.arange(counts.sum()) - before
-            of = np.repeat(of, counts)
-            at = start + bounds[of]
-            name, other = (SpanHasher(data, v).spans(at, at + width).view(np.int64) for v in (_SECOND, _FIRST))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("id").take(pa.array(of)), pa.array(start), pa.array(name), pa.array((other >> 32).astype(np.int32))],
-                names=["id", "start", "name", "other"],
-            )
-
-    return docs.mapInArrow(run, "id long, start long, name long, other int")
-
+            start, count, before = (runs.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "count", "before"))
+            low = (before - count + 1) // step
+            parts = before // step - low + 1
+            at = np.repeat(np.arange(len(of)), parts)
+            cell = (low[at] + np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * step
+            far = np.minimum(before[at], cell + step - 1)
+            near = np.maximum((before - count + 1)[at], cell)
+            of = of[at]
+            begin = (start + before)[at] - far + bounds[of]
+            yield _tuples(rows, bounds, of, SpanHasher(data, _FIRST), SpanHasher(data, _SECOND), begin, far - near + 1, far, step, width)
 
-def _met_again(rows: DataFrame, *names: str) -> DataFrame:
-    """Distinct values of the columns ``names`` that more than one row has."""
-    counts = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    return materialize(counts.where("_n > 1").drop("_n"))
+    return docs.mapInArrow(run, _TUPLE)
 
 
 def find_repeats(docs: DataFrame, width: int) -> DataFrame:
     """(id, spans) of the texts in ``docs`` (id, text) that hold repeated
     strings: ``spans`` is an array of (start, end) byte offsets, unmerged."""
-    runs = materialize(_runs(docs, width))
-    runs = materialize(runs.join(broadcast_if_small(_met_again(runs, "core")), "core", "left_semi"))
-    place = F.struct("id", "start", "count")
-    again = runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
-    again = materialize(again.where("n > 1").drop("n"))
-    runs = materialize(runs.join(broadcast_if_small(again), ["core", "whole"], "left"))
-    edges = runs.where("one is null")
-    # a string on an edge may equal one inside a repeated run, of which one copy stands for all
-    inside = again.join(broadcast_if_small(materialize(edges.select("core").distinct())), "core", "left_semi").select("one.*")
-    edges = edges.select("id", "start", "count").unionByName(inside)
-    edges = materialize(edges.groupBy("id").agg(F.collect_set(F.struct("start", "count")).alias("open")))
-    near = docs.join(broadcast_if_small(edges.select("id")), "id", "left_semi")
-    strings = materialize(_strings(near.join(edges, "id"), width))
-    repeated = strings.join(broadcast_if_small(_met_again(strings, "name", "other")), ["name", "other"], "left_semi")
-    span = lambda count: F.struct(F.col("start").alias("start"), (F.col("start") + count - 1 + width).alias("end"))
-    spans = runs.where("one is not null").select("id", span(F.col("count")).alias("span"))
-    spans = spans.unionByName(repeated.select("id", span(F.lit(1)).alias("span")))
-    return spans.groupBy("id").agg(F.collect_set("span").alias("spans"))
+    spans, runs, place = [], _runs(docs, width), F.struct("id", "start", "count", "before")
+    for step in (8, 1, 0):
+        counts = runs.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+        runs = materialize(runs.join(broadcast_if_small(materialize(counts)), "core", "left_semi"))
+        again = runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")).where("n > 1").drop("n")
+        again = materialize(again)
+        known = broadcast_if_small(again.select("core", "whole"), NAMES_BROADCAST_ROWS)
+        end = (F.col("start") + F.col("count") - 1 + width).alias("end")
+        spans.append(runs.join(known, ["core", "whole"], "left_semi").select("id", F.struct("start", end).alias("span")))
+        if not step:
+            break
+        edges = materialize(runs.join(known, ["core", "whole"], "left_anti").select("core", "id", "start", "count", "before"))
+        # a string on an edge may equal one inside a repeated run, of which one copy stands for all
+        inside = again.join(broadcast_if_small(edges.select("core").distinct()), "core", "left_semi").select("one.*")
+        edges = edges.drop("core").unionByName(inside).groupBy("id").agg(F.collect_set(F.struct("start", "count", "before")).alias("open"))
+        edges = materialize(edges)
+        runs = _cut(docs.join(broadcast_if_small(edges.select("id")), "id", "left_semi").join(edges, "id"), width, step)
+    every = spans[0].unionByName(spans[1]).unionByName(spans[2])
+    return every.groupBy("id").agg(F.collect_set("span").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, width: int = 200, text: str = "text") -> DataFrame:
