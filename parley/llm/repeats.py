@@ -33,8 +33,6 @@ from parley.runtime import broadcast_if_small, materialize
 
 _U = np.uint64
 _FIRST, _SECOND = byte_values(21), byte_values(22)
-SPANS_BROADCAST_BYTES = 64 << 20
-NAMES_BROADCAST_ROWS = 500_000
 
 
 def anchored_runs(first: SpanHasher, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,7 +125,7 @@ def find_repeats(docs: DataFrame, width: int) -> DataFrame:
         runs = materialize(runs.join(broadcast_if_small(materialize(counts)), "core", "left_semi"))
         again = runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one")).where("n > 1").drop("n")
         again = materialize(again)
-        known = broadcast_if_small(again.select("core", "whole"), NAMES_BROADCAST_ROWS)
+        known = again.select("core", "whole")
         end = (F.col("start") + F.col("count") - 1 + width).alias("end")
         spans.append(runs.join(known, ["core", "whole"], "left_semi").select("id", F.struct("start", end).alias("span")))
         if not step:
@@ -156,8 +154,7 @@ def remove_repeats(docs: DataFrame, width: int = 200, text: str = "text") -> Dat
     kept = docs.withColumn("_id", F.xxhash64(content))
     texts = kept.select(F.col("_id").alias("id"), content.alias("text"))
     found = materialize(find_repeats(texts, width)).withColumnRenamed("id", "_id").withColumnRenamed("spans", "_spans")
-    size = found.agg(F.coalesce(F.sum(16 * F.size("_spans") + 16), F.lit(0))).first()[0]
-    kept = kept.join(F.broadcast(found) if size <= SPANS_BROADCAST_BYTES else found, "_id", "left")
+    kept = kept.join(found, "_id", "left")
 
     def make():
         def compute(rows, data, bounds):
