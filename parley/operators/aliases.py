@@ -76,14 +76,14 @@ def unknown_names(records: DataFrame, aliases: DataFrame) -> DataFrame:
     return unknown.groupBy("kind", "name_key").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def resolve_alias_chains(aliases: DataFrame, max_hops: int = 64) -> DataFrame:
+def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
     """Follow alias -> canonical links to a fixed point, per kind and key.
 
     Each step is one join of the open chains with the one-step lookup; the
     loop ends when no chain is open. ``hops`` counts replacements that changed
     the key. A chain whose key recurs is a cycle: ``in_cycle`` is true and
-    ``final_name`` and ``hops`` are NULL. A chain still open after
-    ``max_hops`` steps must have met a key twice, so it is a cycle too.
+    ``final_name`` and ``hops`` are NULL. Keys are finite and every chain
+    keeps those it has seen, so each one ends, however long.
     """
     lookup = alias_lookup(aliases)
     step = lookup.select(
@@ -104,7 +104,8 @@ def resolve_alias_chains(aliases: DataFrame, max_hops: int = 64) -> DataFrame:
         F.lit(False).alias("in_cycle"),
         F.lit(None).cast("string").alias("final_name"),
     )
-    for i in range(max_hops):
+    steps = 0
+    while True:
         moved = state.join(step, ["kind", "cur"], "left")
         open_ = ~F.col("done")
         no_entry = F.col("next_name").isNull()
@@ -127,6 +128,9 @@ def resolve_alias_chains(aliases: DataFrame, max_hops: int = 64) -> DataFrame:
             .otherwise(F.col("final_name"))
             .alias("final_name"),
         )
+        steps += 1
+        if steps % 4:  # several steps are planned as one job
+            continue
         state = materialize(state)
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
@@ -135,5 +139,5 @@ def resolve_alias_chains(aliases: DataFrame, max_hops: int = 64) -> DataFrame:
         "alias_key",
         F.when(F.col("done") & ~F.col("in_cycle"), F.col("final_name")).alias("final_name"),
         F.when(F.col("done") & ~F.col("in_cycle"), F.col("hops")).cast("int").alias("hops"),
-        (F.col("in_cycle") | ~F.col("done")).alias("in_cycle"),
+        "in_cycle",
     )

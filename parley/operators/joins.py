@@ -6,10 +6,8 @@ dialog's rows to one task. ``skew_join`` avoids this:
 
 1. when the small side is provably small (a row-count check), it is
    broadcast and the large side is never shuffled;
-2. otherwise the heavy keys of the large side are found with a count per
-   key aggregated map-side (its result is bounded by total rows divided by
-   ``hot_rows``). Rows with heavy keys join a broadcast of the small side's
-   rows for those keys; only the remaining rows take the shuffle join.
+2. otherwise it is a shuffle join, whose heavy partitions Spark's adaptive
+   execution splits (``spark.sql.adaptive.skewJoin.enabled``, on by default).
 
 The result is the same multiset of rows as the plain join.
 """
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parley.runtime import BROADCAST_MAX_ROWS, is_small
 
-# A key with more rows than this on the large side is joined by broadcast.
+# A group with more rows than this is sorted across several tasks.
 HOT_KEY_ROWS = 5_000_000
 
 _SUPPORTED = ("inner", "left", "left_outer", "left_semi", "left_anti")
@@ -34,24 +32,15 @@ def heavy_keys(big: DataFrame, key: str | list[str], hot_rows: int = HOT_KEY_ROW
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-              hot_rows: int = HOT_KEY_ROWS, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``big.join(small, key, how)`` that keeps a heavy key off a single task.
 
     ``how`` is one that preserves or filters the large (left) side: inner,
     left outer, left semi or left anti. The small side may hold several rows
-    per key, but the rows of all heavy keys together must be broadcastable.
+    per key.
     """
     if how not in _SUPPORTED:
         raise ValueError(f"how must be one of {_SUPPORTED}, not {how!r}")
     if is_small(small, max_broadcast_rows):
         return big.join(F.broadcast(small), key, how)
-    hot = heavy_keys(big, key, hot_rows)
-    if not is_small(hot, max_broadcast_rows):
-        raise ValueError(f"more than {max_broadcast_rows} keys exceed {hot_rows} rows; raise hot_rows")
-    hot = F.broadcast(hot)
-    small_hot = small.join(hot, key, "left_semi")
-    if not is_small(small_hot, max_broadcast_rows):
-        return big.join(small, key, how)
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
-    return big_hot.join(F.broadcast(small_hot), key, how).unionByName(big_cold.join(small, key, how))
+    return big.join(small, key, how)

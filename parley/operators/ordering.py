@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.operators.joins import HOT_KEY_ROWS, heavy_keys
-from parley.runtime import is_small, materialize
+from parley.runtime import broadcast_if_small, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
@@ -85,9 +85,7 @@ def number_within(df: DataFrame, group: str, order: list, name: str, hot_rows: i
     hot = heavy_keys(df, group, hot_rows)
     if hot.limit(1).count() == 0:
         return df.withColumn(name, F.row_number().over(w).cast("int"))
-    if not is_small(hot):
-        raise ValueError(f"too many groups exceed {hot_rows} rows; raise hot_rows")
-    hot = F.broadcast(hot)
+    hot = broadcast_if_small(hot)
     cold = df.join(hot, group, "left_anti").select(*df.columns)
     cold = cold.withColumn(name, F.row_number().over(w).cast("int"))
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -161,8 +161,11 @@ def warn_empty_stages(report: DataFrame) -> list[str]:
 
 
 def count_offers(offers: DataFrame) -> DataFrame:
-    """Offers per dialog, plus a total row whose ``dialog_id`` is NULL."""
-    return offers.rollup("dialog_id").agg(F.count(F.lit(1)).alias("n_offers"))
+    """Offers per dialog, plus a total row whose ``dialog_id`` is NULL,
+    also when there are none."""
+    n = F.count(F.lit(1)).alias("n_offers")
+    total = offers.agg(n).select(F.lit(None).cast(offers.schema["dialog_id"].dataType).alias("dialog_id"), "n_offers")
+    return offers.groupBy("dialog_id").agg(n).unionByName(total)
 
 
 def checked(df: DataFrame | None, stage: str) -> DataFrame:

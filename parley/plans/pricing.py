@@ -17,8 +17,10 @@ rows and no model is ever called twice for a dialog by a later action.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +55,7 @@ class PricingResult:
 
     selected: DataFrame      # qualifying dialog rows, repeats kept
     phrases_present: DataFrame
-    transcripts: DataFrame   # dialog_id, full_dialog_text
+    make_transcripts: Callable[[], DataFrame]  # builds ``transcripts`` when first asked for
     replies: DataFrame       # dialog_id, n_attempts, success_attempt, reply
     classified: DataFrame    # replies + method, decoded, json_type, n_items, status
     conformed: DataFrame     # one row per array element of ok replies
@@ -61,6 +63,11 @@ class PricingResult:
     rejects: DataFrame       # dialog_id, pos, reject_reason
     outcomes: DataFrame      # one status per selected dialog
 
+    @cached_property
+    def transcripts(self) -> DataFrame:
+        """(dialog_id, full_dialog_text); the phrases are read only if this is used."""
+        return self.make_transcripts()
+
     def stages(self) -> dict[str, DataFrame]:
         return {
             "dialogs_selected": self.selected,
@@ -98,7 +105,7 @@ def dialog_outcomes(selected_ids: DataFrame, classified: DataFrame, conformed: D
     )
 
 
-def finish_run(selected: DataFrame, phrases: DataFrame, transcripts: DataFrame,
+def finish_run(selected: DataFrame, phrases: DataFrame, make_transcripts: Callable[[], DataFrame],
                replies: DataFrame, aliases: DataFrame, run: PricingRun,
                keep_records: bool = True) -> PricingResult:
     """Classify, decode and conform replies of the selected dialogs.
@@ -116,7 +123,7 @@ def finish_run(selected: DataFrame, phrases: DataFrame, transcripts: DataFrame,
     return PricingResult(
         selected=selected,
         phrases_present=filter_text_present(phrases),
-        transcripts=transcripts,
+        make_transcripts=make_transcripts,
         replies=replies,
         classified=classified,
         conformed=conformed,
@@ -131,10 +138,11 @@ def run_from_log(dialogs: DataFrame, phrases: DataFrame, calls: DataFrame, alias
     """The whole job with the logged replies of ``run.run_date`` standing in
     for the model. Dialogs outside the selection are ignored even when they
     have replies; selected dialogs without a reply give no offers."""
-    selected, transcripts = select_transcripts(dialogs, phrases, run)
+    selected = select_dialogs(dialogs, run.split, run.as_of, run.days, "calendar")
     ids = dialog_multiplicity(selected).select("dialog_id")
     replies = select_final_reply(calls, run.run_date, run.max_attempts)
     replies = replies.join(broadcast_if_small(ids), "dialog_id", "left_semi")
+    transcripts = lambda: select_transcripts(dialogs, phrases, run)[1]
     return finish_run(selected, phrases, transcripts, replies, aliases, run, keep_records)
 
 
@@ -215,7 +223,7 @@ def run_with_model(dialogs: DataFrame, phrases: DataFrame, aliases: DataFrame, c
         F.when(F.col("error").isNull(), F.col("attempts")).cast("int").alias("success_attempt"),
         "reply",
     )
-    return finish_run(selected, phrases, transcripts, replies, aliases, run)
+    return finish_run(selected, phrases, lambda: transcripts, replies, aliases, run)
 
 
 def store_run(result: PricingResult, target: str, loaded_at: datetime, mode: str = "append") -> bool:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parley.runtime import read_if_written
 from parley.functions.json import allow_repeated_keys, chat_reply
 from parley.operators.replies import classify_outcome, is_success
 
@@ -55,9 +56,8 @@ def start_outcome_stream(call_stream: DataFrame, sink_dir: str, checkpoint_locat
 def current_outcomes(spark: SparkSession, sink_dir: str) -> DataFrame:
     """One row per run and dialog: the outcome of its latest batch (no rows
     before the first batch)."""
-    try:
-        emitted = spark.read.parquet(sink_dir)
-    except Exception:
+    emitted = read_if_written(spark, sink_dir)
+    if emitted is None:
         return spark.createDataFrame([], "run_date date, dialog_id bigint, status string, method int")
     latest = emitted.groupBy("run_date", "dialog_id").agg(
         F.max(F.struct("batch_id", "status", "method")).alias("_l")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from parley.runtime import read_if_written
 from parley.operators.transcripts import LINE_SEPARATOR, dialog_multiplicity, line_item, repeat_lines
 from parley.runtime import broadcast_if_small
 
@@ -61,10 +62,7 @@ def current_transcripts(spark: SparkSession, sink_dir: str, selected: DataFrame)
     for a dialog with no line yet, each line repeated once per qualifying
     dialog row."""
     counts = dialog_multiplicity(selected)
-    try:
-        emitted = spark.read.parquet(sink_dir)
-    except Exception:
-        emitted = None
+    emitted = read_if_written(spark, sink_dir)
     if emitted is None:
         return counts.select("dialog_id", F.lit("").alias("full_dialog_text"))
     latest = emitted.groupBy("dialog_id").agg(F.max(F.struct("batch_id", "items")).alias("_l"))

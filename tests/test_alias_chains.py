@@ -46,3 +46,12 @@ def test_cycle_is_reported(spark):
     got = {r["alias_key"]: (r["final_name"], r["hops"], r["in_cycle"]) for r in resolve_alias_chains(aliases).collect()}
     assert got["а"] == (None, None, True) and got["б"] == (None, None, True)
     assert got["в"] == ("Д", 2, False) and got["г"] == ("Д", 1, False) and got["д"] == ("Д", 0, False)
+
+
+def test_long_chain_is_not_a_cycle(spark):
+    from parley.operators.aliases import resolve_alias_chains
+    rows = [(i, "bank", f"n{i}", f"n{i + 1}", "2025-01-01 00:00:00") for i in range(80)]
+    aliases = spark.createDataFrame(rows, "alias_id long, kind string, alias string, canonical string, updated_at string")
+    aliases = aliases.withColumn("updated_at", aliases.updated_at.cast("timestamp_ntz"))
+    got = {r["alias_key"]: (r["final_name"], r["hops"], r["in_cycle"]) for r in resolve_alias_chains(aliases).collect()}
+    assert got == {f"n{i}": ("n80", 80 - i, False) for i in range(80)}

@@ -22,7 +22,7 @@ def sides(spark):
 @pytest.mark.parametrize("broadcast_rows", [1000, 10])
 def test_same_rows_as_plain_join(sides, how, broadcast_rows):
     big, small = sides
-    got = skew_join(big, small, "k", how, hot_rows=50, max_broadcast_rows=broadcast_rows)
+    got = skew_join(big, small, "k", how, max_broadcast_rows=broadcast_rows)
     want = big.join(small, "k", how)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.select(*got.columns).collect()))
 

@@ -137,6 +137,8 @@ def test_call_latency_profile(spark, sf001):
 def test_store_run_writes_only_with_offers(spark, sf001, tmp_path, caplog):
     import logging
     from datetime import datetime
+    from dataclasses import replace
+
     from parley.plans import pricing
 
     result = Q.pricing_run(spark, sf001)
@@ -145,7 +147,7 @@ def test_store_run_writes_only_with_offers(spark, sf001, tmp_path, caplog):
     stored = spark.read.parquet(target)
     assert stored.count() == result.mart.count()
     assert "id_mismatch" not in stored.columns and "loaded_at" in stored.columns
-    empty = pricing.PricingResult(**{**result.__dict__, "mart": result.mart.where("false")})
+    empty = replace(result, mart=result.mart.where("false"))
     with caplog.at_level(logging.WARNING, logger="parley"):
         assert pricing.store_run(empty, str(tmp_path / "other"), datetime(2026, 1, 11)) is False
     assert "mart is empty" in caplog.text and not (tmp_path / "other").exists()
@@ -166,3 +168,16 @@ def test_run_with_nothing_selected(spark, sf001, tmp_path):
     assert not (tmp_path / "mart").exists()
     assert pricing.backfill_transcripts(load(spark, sf001, "dialogs"), load(spark, sf001, "phrases"), run,
                                         run_dates=[date(2031, 1, 1)]).count() == 0
+
+
+def test_total_of_no_offers(spark):
+    from parley.operators.quality import count_offers
+    assert [tuple(r) for r in count_offers(spark.createDataFrame([], "dialog_id long")).collect()] == [(None, 0)]
+
+
+def test_damaged_stream_sink_is_an_error(spark, tmp_path):
+    from parley.streaming.outcomes import current_outcomes
+    assert current_outcomes(spark, str(tmp_path / "none")).count() == 0
+    (tmp_path / "part-0.parquet").write_bytes(b"damaged on purpose for this test")
+    with pytest.raises(Exception):
+        current_outcomes(spark, str(tmp_path)).count()
