@@ -91,7 +91,8 @@ def group_near_vectors(vectors: DataFrame, least: float = 0.95, key: str = "vec_
     units = materialize(units.withColumn("v", F.transform("v", lambda x: x / F.col("_s"))).drop("_s"))
     sample = units.join(F.broadcast(chosen_keys(units, "id", F.lit(0), most)), "id").orderBy("id").select("v").toPandas()
     reach = float(np.sqrt(max(0.0, 2 - 2 * least)) + 1e-9)
-    tree = CoverTree(np.stack(sample["v"]), reach / 2)
+    # leaves much smaller than a block would only send each vector to more of them
+    tree = CoverTree(np.stack(sample["v"]), reach / 2, most=int(min(512, max(16, total // MEMBERS))))
     leaves = spark.sparkContext.broadcast(tree.leaves)
 
     def distances(batch: pa.RecordBatch) -> np.ndarray:
