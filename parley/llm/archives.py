@@ -194,12 +194,15 @@ def read_bundles(index: DataFrame) -> DataFrame:
     ``ValueError``. A revisit's payload is null, its size and digest are those
     of the payload it stands for.
     """
-    frames = index.select("file", "frame").distinct()
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // BUNDLE_BYTES))
+    # the index is tiny beside the archives, so its own size must not set the number of tasks
+    frames = index.select("file", "frame").distinct().repartition(tasks, "file")
 
     def read(batches):
         opened: dict[str, BundleReader] = {}
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in sorted(batch.to_pylist(), key=lambda r: (r["file"], r["frame"])):
                 if row["file"] not in opened:
                     opened = {row["file"]: BundleReader(row["file"])}
                 records = list(parse_records(opened[row["file"]].frame(row["frame"])))
