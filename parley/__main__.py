@@ -3,10 +3,10 @@
     spark-submit parley/__main__.py --tables /data/cc --as-of "2026-01-11 15:30" \\
         --run-date 2026-01-11 --mart /warehouse/price_mart \\
         --outcomes /warehouse/pricing_outcomes --rejects /warehouse/pricing_rejects \\
-        [--client mypackage.models:client_factory] [--parallelism 64]
+        [--client mypackage.models:client_factory] [--parallelism 64] [--call-log /warehouse/calls]
 
 Without ``--client`` the logged replies of ``--run-date`` stand in for the
-model. The mart is appended only when the run found offers; outcomes and
+model. With it, the same ``--call-log`` given again goes on after a stop. The mart is appended only when the run found offers; outcomes and
 rejects are written for every run, partitioned by run date.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from parley.plans import pricing
-from parley.settings import PRICING_SPLIT, PricingRun
+from parley.settings import HOME_BANK, HOME_COUNTRY, PRICING_SPLIT, PricingRun
 from parley.sources.sinks import write_mart
 from parley.sources.tables import load
 
@@ -43,16 +43,22 @@ def main(argv: list[str] | None = None) -> int:
     ap.add_argument("--rejects", help="path for the refused elements")
     ap.add_argument("--client", help="module:function returning a prompt -> reply client")
     ap.add_argument("--parallelism", type=int, default=None)
+    ap.add_argument("--call-log", help="path that keeps the model's calls; a stopped run goes on from it")
+    ap.add_argument("--slices", type=int, default=8, help="parts in which dialogs are called, each kept once done")
+    ap.add_argument("--max-attempts", type=int, default=3, help="tries for each dialog")
+    ap.add_argument("--home-bank", default=HOME_BANK)
+    ap.add_argument("--home-country", default=HOME_COUNTRY)
     args = ap.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName("parley-pricing").getOrCreate()
     run = PricingRun(as_of=datetime.fromisoformat(args.as_of), run_date=date.fromisoformat(args.run_date),
-                     split=args.split, days=args.days)
+                     split=args.split, days=args.days, max_attempts=args.max_attempts,
+                     home_bank=args.home_bank, home_country=args.home_country)
     dialogs, phrases, aliases = (load(spark, args.tables, t) for t in ("dialogs", "phrases", "aliases"))
     if args.client:
         result = pricing.run_with_model(dialogs, phrases, aliases, _client(args.client), run,
-                                        parallelism=args.parallelism)
+                                        parallelism=args.parallelism, call_log=args.call_log, slices=args.slices)
     else:
         result = pricing.run_from_log(dialogs, phrases, load(spark, args.tables, "model_calls"), aliases, run)
     pricing.store_run(result, args.mart, run.as_of)

@@ -65,6 +65,27 @@ def json_valid(c) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+# The text up to a number, whole strings included, and the number. Each match
+# starts where the last one ended, so digits inside a string are never taken.
+_NEXT_NUMBER = r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_NUMBER_MARK = r"\u0001\u0002"
+
+
+def quote_numbers(c) -> Column:
+    """Valid JSON text with every number turned into a marked string. JSON
+    readers print numbers their own way (0.50 becomes 0.5, 1e3 becomes 1000.0);
+    read like this and passed through ``unquote_numbers``, they stay as written."""
+    # the mark's backslashes are doubled for the replacement syntax
+    return F.regexp_replace(col_(c), F.lit(_NEXT_NUMBER), F.lit('$1"' + _NUMBER_MARK.replace("\\", "\\\\") + '$2"'))
+
+
+def unquote_numbers(c) -> Column:
+    """Undo ``quote_numbers`` in a value read from its result: a number itself,
+    or the numbers inside an array's or object's JSON text."""
+    marked = '^\x01\x02|"' + _NUMBER_MARK.replace("\\", "\\\\") + '([^"]*)"'
+    return F.regexp_replace(col_(c), F.lit(marked), F.lit("$1"))
+
+
 def json_root_kind(c) -> Column:
     """JSON type of a valid JSON text: its first non-blank character decides.
 

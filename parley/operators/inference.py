@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from itertools import repeat
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -101,12 +102,14 @@ def infer(prompts: DataFrame, client_factory: Callable[[], Callable[[str], str]]
 
 def infer_tolerant(prompts: DataFrame, client_factory: Callable[[], Callable[[str], str]],
                    parallelism: int | None = None, max_attempts: int = 3,
-                   backoff_seconds: float = 0.0, prompt_col: str = "prompt") -> DataFrame:
+                   backoff_seconds: float = 0.0, prompt_col: str = "prompt",
+                   made_col: str | None = None) -> DataFrame:
     """Like ``infer``, but a failure stays on its own row and the run goes on.
 
     Adds ``reply`` (NULL after the last failure), ``error`` (the last error,
     NULL on success) and ``attempts`` (calls made for the row, at most
-    ``max_attempts``).
+    ``max_attempts``). ``made_col`` names a column of calls made for the row
+    by an earlier run; they count towards both.
     """
     schema = T.StructType(
         prompts.schema.fields
@@ -121,8 +124,8 @@ def infer_tolerant(prompts: DataFrame, client_factory: Callable[[], Callable[[st
         ask = client_factory()
         for pdf in batches:
             replies, errors, attempts = [], [], []
-            for p in pdf[prompt_col]:
-                reply, error, n = None, None, 0
+            for p, made in zip(pdf[prompt_col], pdf[made_col] if made_col else repeat(0)):
+                reply, error, n = None, None, int(made)
                 while n < max_attempts:
                     n += 1
                     try:

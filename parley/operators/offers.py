@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions.json import variant_kind
+from parley.functions.json import quote_numbers, unquote_numbers, variant_kind
 from parley.functions.numbers import figures_mean
 from parley.functions.text import is_blank, strip_ws
 from parley.operators.aliases import NAME_KINDS, canonicalize_names
@@ -39,15 +39,16 @@ def offer_fields(records: DataFrame) -> DataFrame:
 
     For each key ``k`` adds ``k__kind`` (JSON type of its value, NULL when
     absent), ``k__v`` (the value as a variant) and ``k__text`` (a string's
-    content, any other value's JSON text, NULL when absent or null).
+    content, any other value's JSON text with numbers as written, NULL when
+    absent or null).
     """
     is_obj = F.col("kind") == "object"
-    texts = F.from_json(F.col("element_json"), _TEXT_SCHEMA)
+    texts = F.from_json(quote_numbers("element_json"), _TEXT_SCHEMA)
     df = records.withColumn("_texts", F.when(is_obj, texts))
     cols = []
     for k in OFFER_KEYS:
         v = F.when(is_obj, F.variant_get(F.col("element"), f"$.{k}", "variant"))
-        cols += [v.alias(f"{k}__v"), F.col("_texts").getField(k).alias(f"{k}__text")]
+        cols += [v.alias(f"{k}__v"), unquote_numbers(F.col("_texts").getField(k)).alias(f"{k}__text")]
     df = df.select("*", *cols).drop("_texts")
     return df.select("*", *[variant_kind(f"{k}__v").alias(f"{k}__kind") for k in OFFER_KEYS])
 

@@ -170,13 +170,15 @@ def count_offers(offers: DataFrame) -> DataFrame:
 
 def checked(df: DataFrame | None, stage: str) -> DataFrame:
     """Materialise one stage's result and check it: a missing result is an
-    error, an empty one is logged as a warning. Counting the materialised
-    rows costs no recomputation of the stage."""
+    error, an empty one is logged as a warning, and its rows and columns are
+    logged. Counting the materialised rows does not compute the stage again."""
     if df is None:
         raise MissingStage(f"no data for stage {stage}")
     from parley.runtime import materialize
 
     out = materialize(df)
-    if out.isEmpty():
+    rows = out.count()
+    log.info("stage %s: %d rows, %d columns", stage, rows, len(out.columns))
+    if not rows:
         log.warning("stage %s is empty", stage)
     return out

@@ -29,6 +29,8 @@ from parley.functions.json import (
     fenced_json,
     json_root_kind,
     json_valid,
+    quote_numbers,
+    unquote_numbers,
     variant_kind,
 )
 from parley.functions.text import date_lit
@@ -161,20 +163,20 @@ def explode_records(outcomes: DataFrame) -> DataFrame:
     Adds ``pos`` (0-based), ``kind`` (object, array, string, number, boolean
     or null), ``n_keys`` (distinct keys of an object, else NULL), ``element``
     (the element as a variant) and ``element_json`` (its JSON text, strings
-    unquoted).
+    unquoted, numbers as written).
     """
     allow_repeated_keys(outcomes.sparkSession)
     ok = outcomes.where(F.col("status") == "ok")
     zipped = F.arrays_zip(
         F.from_json("decoded", "array<variant>").alias("v"),
-        F.from_json("decoded", "array<string>").alias("j"),
+        F.from_json(quote_numbers("decoded"), "array<string>").alias("j"),
     )
     rows = ok.select("dialog_id", F.posexplode(zipped).alias("pos", "e"))
     rows = rows.select(
         "dialog_id",
         F.col("pos").cast("int").alias("pos"),
         F.col("e.v").alias("element"),
-        F.col("e.j").alias("element_json"),
+        unquote_numbers("e.j").alias("element_json"),
     )
     rows = rows.withColumn("kind", variant_kind("element"))
     return rows.withColumn(

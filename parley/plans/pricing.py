@@ -42,8 +42,9 @@ from parley.operators.transcripts import (
     repeat_lines,
     select_dialogs,
 )
-from parley.runtime import broadcast_if_small, materialize
-from parley.sources.sinks import write_if_nonempty
+from parley.runtime import broadcast_if_small, materialize, read_if_written, run_folder
+from parley.schemas import MODEL_CALLS
+from parley.sources.sinks import write_if_nonempty, write_mart
 from parley.settings import RECORDED_RUN_DATES, RUN_START_TIME, PricingRun
 
 log = logging.getLogger("parley")
@@ -204,25 +205,66 @@ def backfill_transcripts(dialogs: DataFrame, phrases: DataFrame, run: PricingRun
     return out.select("run_date", "dialog_id", text.alias("full_dialog_text"))
 
 
+def _as_logged(called: DataFrame, run: PricingRun) -> DataFrame:
+    """The calls behind ``infer_tolerant``'s rows in the layout of the call log,
+    one row for each attempt. A failed attempt has no status."""
+    calls = called.withColumn("attempt", F.explode(F.sequence(F.col("attempts_made") + 1, "attempts")))
+    answered = F.col("error").isNull() & (F.col("attempt") == F.col("attempts"))
+    message = F.struct(F.struct(F.col("reply").alias("content")).alias("message"))
+    body = F.when(answered, F.to_json(F.struct(F.array(message).alias("choices"))))
+    values = {
+        "call_id": F.xxhash64(date_lit(run.run_date), "dialog_id", "attempt"),
+        "dialog_id": F.col("dialog_id"),
+        "run_date": date_lit(run.run_date),
+        "attempt": F.col("attempt"),
+        "requested_at": F.current_timestamp(),
+        "status": F.when(answered, F.lit(200)),
+        "body": F.coalesce(body, F.to_json(F.struct("error"))),
+        "latency_ms": F.lit(None),
+    }
+    return calls.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in MODEL_CALLS.fields])
+
+
+def call_pending(transcripts: DataFrame, client_factory, run: PricingRun, call_log: str, template=None,
+                 parallelism: int | None = None, slices: int = 8) -> DataFrame:
+    """Prompt the model for every transcript that ``call_log`` does not answer
+    yet, and return the log's calls.
+
+    The dialogs are called in ``slices`` parts, each appended to the log once
+    it is done. A run that stops can be started again with the same log: only
+    the slice it stopped in is called a second time.
+    """
+    spark = transcripts.sparkSession
+    logged = read_if_written(spark, call_log)
+    if logged is None:
+        logged = spark.createDataFrame([], MODEL_CALLS)
+    pending = pending_dialogs(transcripts.select("dialog_id").distinct(), logged, run)
+    prompts = materialize(render_prompt(transcripts, template).join(pending, "dialog_id"))
+    part = F.pmod(F.xxhash64("dialog_id"), F.lit(slices))
+    for i in range(slices):
+        called = infer_tolerant(prompts.where(part == i), client_factory, parallelism, run.max_attempts,
+                                made_col="attempts_made")
+        write_mart(_as_logged(called, run), call_log, "append")
+    return spark.read.schema(MODEL_CALLS).parquet(call_log)
+
+
 def run_with_model(dialogs: DataFrame, phrases: DataFrame, aliases: DataFrame, client_factory,
-                   run: PricingRun, template=None, parallelism: int | None = None) -> PricingResult:
+                   run: PricingRun, template=None, parallelism: int | None = None,
+                   call_log: str | None = None, slices: int = 8) -> PricingResult:
     """The whole job with a live chat model.
 
-    Each selected dialog's prompt is sent once (with up to
-    ``run.max_attempts`` tries on failure) by ``infer_tolerant``; the replies
-    are materialised before anything reads them, so later actions never call
+    Each selected dialog's prompt is sent with up to ``run.max_attempts`` tries
+    and the calls are kept in ``call_log``, see ``call_pending``; give the same
+    path again to go on after a stop. Without a path the log goes when the
+    session ends. Replies are read from the log, so later actions never call
     the model again. A dialog whose calls all failed gets ``call_error``.
     """
     selected, transcripts = select_transcripts(dialogs, phrases, run)
-    prompts = render_prompt(transcripts, template)
-    called = infer_tolerant(prompts, client_factory, parallelism, run.max_attempts)
-    called = materialize(called)
-    replies = called.select(
-        "dialog_id",
-        F.col("attempts").cast("int").alias("n_attempts"),
-        F.when(F.col("error").isNull(), F.col("attempts")).cast("int").alias("success_attempt"),
-        "reply",
-    )
+    transcripts = materialize(transcripts)
+    log_path = call_log or run_folder(dialogs.sparkSession)
+    calls = call_pending(transcripts, client_factory, run, log_path, template, parallelism, slices)
+    replies = select_final_reply(calls, run.run_date, run.max_attempts)
+    replies = replies.join(transcripts.select("dialog_id"), "dialog_id", "left_semi")
     return finish_run(selected, phrases, lambda: transcripts, replies, aliases, run)
 
 

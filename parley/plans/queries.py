@@ -351,7 +351,7 @@ def custom_sql_extract(spark, tables_dir):
     _t(spark, tables_dir, "dialogs").createOrReplaceTempView("dialogs")
     _t(spark, tables_dir, "phrases").createOrReplaceTempView("phrases")
     cutoff = tr.rolling_cutoff(RUN.as_of, RUN.days).strftime("%Y-%m-%d %H:%M:%S")
-    return extract_sql.custom_sql_extract(spark, None, {"split": RUN.split, "cutoff": cutoff})
+    return extract_sql.custom_sql_extract(spark, None, {"split": RUN.split, "cutoff": cutoff}, run=True)
 
 
 def render_prompt(spark, tables_dir):

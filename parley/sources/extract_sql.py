@@ -7,6 +7,8 @@ from importlib import resources
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from parley.runtime import materialize
+
 # Error classes of a query naming a table, view, column or function that
 # does not exist.
 MISSING_OBJECT_CLASSES = (
@@ -37,17 +39,21 @@ def builtin_extraction_sql() -> str:
     return resources.files("parley.sources").joinpath("recent_transcripts.sql").read_text(encoding="utf-8")
 
 
-def custom_sql_extract(spark: SparkSession, sql: str | None = None, args: dict | None = None) -> DataFrame:
+def custom_sql_extract(spark: SparkSession, sql: str | None = None, args: dict | None = None,
+                       run: bool = False) -> DataFrame:
     """Run extraction SQL with named parameters bound, never pasted.
 
     Without ``sql`` the built-in query runs; it reads the tables ``dialogs``
     and ``phrases`` and takes ``split`` and ``cutoff``. Analysis errors are
     raised as ``ExtractSyntaxError``, ``ExtractMissingObject`` or
-    ``ExtractError``; the rows are whatever the SQL returns.
+    ``ExtractError``; the rows are whatever the SQL returns. With ``run`` they
+    are computed and kept at once, so that failures while the query runs, such
+    as a division by zero, are raised as ``ExtractError`` too.
     """
     text = sql if sql is not None else builtin_extraction_sql()
     try:
-        return spark.sql(text, args=args or {})
+        rows = spark.sql(text, args=args or {})
+        return materialize(rows) if run else rows
     except ParseException as exc:
         raise ExtractSyntaxError(f"extraction SQL does not parse: {exc}") from exc
     except AnalysisException as exc:

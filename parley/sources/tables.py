@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -76,10 +77,7 @@ def scan_recursive(spark: SparkSession, path: str, declared: T.StructType | None
     depth). Recursive lookup reads them all and derives no partition column
     from folder names.
     """
-    reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
-    if declared is not None:
-        reader = reader.schema(declared)
-    df = reader.load(path)
+    df = spark.read.format(fmt).option("recursiveFileLookup", "true").load(path)
     if declared is not None:
         check_schema(df.schema, declared, path)
     return df
@@ -88,8 +86,31 @@ def scan_recursive(spark: SparkSession, path: str, declared: T.StructType | None
 def scan_partitions(spark: SparkSession, path: str, predicate, fmt: str = "parquet") -> DataFrame:
     """Read a partitioned table, keeping only the partitions ``predicate`` selects.
 
-    ``predicate`` is a Column or SQL text over partition columns. Spark prunes
-    the partition directories at planning time, so files of other partitions
-    are neither listed for reading nor opened.
+    ``predicate`` is a Column or SQL text over partition columns. It is first
+    applied to the folder names (``column=value``), so the files of other
+    partitions are neither listed nor opened.
     """
-    return spark.read.format(fmt).load(path).where(predicate)
+    folders = _partition_folders(spark, path)
+    names = [k for k, _ in folders[0][1]] if folders else []
+    if not names:
+        raise ValueError(f"{path} has no partition folders")
+    columns = ", ".join(f"`{n}` string" for n in ["_folder", *names])
+    found = spark.createDataFrame([(folder, *(v for _, v in values)) for folder, values in folders], columns)
+    chosen = [r["_folder"] for r in found.where(predicate).select("_folder").collect()]
+    reader = spark.read.format(fmt).option("basePath", path)
+    return reader.load(chosen or folders[0][0]).where(predicate)
+
+
+def _partition_folders(spark: SparkSession, path: str) -> list[tuple[str, list[tuple[str, str | None]]]]:
+    """Each innermost partition folder with its columns and values."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path_of(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, pattern, first = [], path.rstrip("/"), path_of(path)
+    while inner := [s.getPath() for s in files.listStatus(first) if s.isDirectory() and "=" in s.getPath().getName()]:
+        pattern, first = pattern + "/*=*", inner[0]
+    depth = pattern.count("/*=*")
+    for status in files.globStatus(path_of(pattern)) if depth else []:
+        folder = status.getPath().toString()
+        pairs = [part.split("=", 1) for part in folder.split("/")[-depth:]]
+        found.append((folder, [(k, None if v == "__HIVE_DEFAULT_PARTITION__" else unquote(v)) for k, v in pairs]))
+    return found

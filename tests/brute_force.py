@@ -39,12 +39,24 @@ def _reject_constant(name):
     raise ValueError(f"non-standard constant {name}")
 
 
+class Written(float):
+    """A number that remembers its text."""
+
+    def __new__(cls, text):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+    def __str__(self):
+        return self.text
+
+
 def strict_loads(text):
     """(ok, value) for one strict JSON value; repeated keys keep the last."""
     if text is None:
         return False, None
     try:
-        return True, json.loads(text, parse_constant=_reject_constant)
+        return True, json.loads(text, parse_constant=_reject_constant, parse_float=Written)
     except (ValueError, RecursionError):
         return False, None
 

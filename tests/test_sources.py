@@ -6,7 +6,7 @@ import pytest
 
 from parley.schemas import PHRASES
 from parley.sources import extract_sql
-from parley.sources.tables import SchemaMismatch, scan_table
+from parley.sources.tables import SchemaMismatch, scan_partitions, scan_recursive, scan_table
 
 
 def test_declared_schema_is_checked(spark, sf001):
@@ -41,3 +41,23 @@ def test_parameters_are_bound_not_pasted(spark):
     value = "x' OR '1'='1"
     rows = extract_sql.custom_sql_extract(spark, "SELECT id FROM range(3) WHERE :v = 'x'", {"v": value}).collect()
     assert rows == []
+
+
+def test_failures_while_the_query_runs(spark):
+    with pytest.raises(extract_sql.ExtractError, match="failed"):
+        extract_sql.custom_sql_extract(spark, "SELECT raise_error('stop') AS a FROM range(3)", run=True)
+
+
+def test_only_selected_partitions_are_listed(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(40).selectExpr("id", "id % 5 AS a", "date'2026-01-01' + int(id % 2) AS b").write.partitionBy("a", "b").parquet(path)
+    got = scan_partitions(spark, path, "a >= 3 AND b = date'2026-01-02'")
+    assert len(got.inputFiles()) == len([f for a in (3, 4) for f in (tmp_path / f"t/a={a}/b=2026-01-02").glob("*.parquet")])
+    assert {r.id for r in got.collect()} == {i for i in range(40) if i % 5 >= 3 and i % 2}
+    none = scan_partitions(spark, path, "a > 9")
+    assert none.columns == got.columns and none.count() == 0
+
+
+def test_recursive_scan_refuses_another_schema(spark, sf001):
+    with pytest.raises(SchemaMismatch):
+        scan_recursive(spark, os.path.join(sf001, "dialogs.parquet"), PHRASES)
