@@ -27,9 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    kept = group_near_duplicates(docs, percent=80).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group that shares four in five of its five-word
+    shingles: the one with the smallest id. Documents without an id stay."""
+    kept = group_near_duplicates(docs, percent=80, words=5).where("kept").select("doc_id").distinct()
+    single = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return single.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
