@@ -6,8 +6,10 @@
         [--client mypackage.models:client_factory] [--parallelism 64] [--call-log /warehouse/calls]
 
 Without ``--client`` the logged replies of ``--run-date`` stand in for the
-model. With it, the same ``--call-log`` given again goes on after a stop. The mart is appended only when the run found offers; outcomes and
-rejects are written for every run, partitioned by run date.
+model. With it, the same ``--call-log`` given again goes on after a stop. The
+mart is appended only when the run found offers; outcomes and rejects are
+written for every run, partitioned by run date, and a repeated run adds only
+those not stored yet. ``--tables`` also takes the name of a catalog database.
 """
 
 from __future__ import annotations
@@ -18,11 +20,10 @@ import logging
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from parley.plans import pricing
 from parley.settings import HOME_BANK, HOME_COUNTRY, PRICING_SPLIT, PricingRun
-from parley.sources.sinks import write_mart
+from parley.sources.sinks import append_run
 from parley.sources.tables import load
 
 
@@ -33,7 +34,7 @@ def _client(spec: str):
 
 def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="parley", description=__doc__.splitlines()[0])
-    ap.add_argument("--tables", required=True, help="folder holding <name>.parquet per source table")
+    ap.add_argument("--tables", required=True, help="folder holding <name>.parquet per source table, or a catalog database")
     ap.add_argument("--as-of", required=True, help="selection time, e.g. '2026-01-11 15:30'")
     ap.add_argument("--run-date", required=True, help="run date, e.g. 2026-01-11")
     ap.add_argument("--split", default=PRICING_SPLIT)
@@ -62,11 +63,10 @@ def main(argv: list[str] | None = None) -> int:
     else:
         result = pricing.run_from_log(dialogs, phrases, load(spark, args.tables, "model_calls"), aliases, run)
     pricing.store_run(result, args.mart, run.as_of)
-    stamp = F.lit(run.run_date.isoformat()).cast("date").alias("run_date")
     if args.outcomes:
-        write_mart(result.outcomes.select("*", stamp), args.outcomes, "append", ["run_date"])
+        append_run(result.outcomes, args.outcomes, run.run_date)
     if args.rejects:
-        write_mart(result.rejects.select("*", stamp), args.rejects, "append", ["run_date"])
+        append_run(result.rejects, args.rejects, run.run_date)
     return 0
 
 

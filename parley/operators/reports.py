@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions.json import json_long_at
@@ -107,9 +107,15 @@ def approx_distinct_clients_per_bank(mart: DataFrame, dialogs: DataFrame, rsd: f
     )
 
 
+def _single_calls(calls: DataFrame) -> DataFrame:
+    """Calls without repeated rows; a hash stands for the body, so that
+    bodies are not shuffled to be compared."""
+    return calls.withColumn("body", F.xxhash64("body")).distinct()
+
+
 def call_error_summary(calls: DataFrame) -> DataFrame:
     """Failed calls (no status, or outside 2xx) per run and status."""
-    c = calls.distinct().where(F.col("status").isNull() | ~is_success())
+    c = _single_calls(calls).where(F.col("status").isNull() | ~is_success())
     return c.groupBy("run_date", "status").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count_distinct("dialog_id").alias("n_dialogs"),
@@ -173,33 +179,31 @@ def grounding_check(accepted: DataFrame, transcripts: DataFrame, aliases: DataFr
 
     Spellings are the dictionary entries whose canonical equals the record's
     name; spellings and transcript are compared as keys (lower case, runs of
-    white space as one space). Each record becomes two name rows (bank,
-    country), joined in one pass with the broadcast spelling table on kind
-    and canonical name, tested by substring search and reduced back to one
-    row per record. A dialog without a transcript counts as ``''``.
+    white space as one space). The dictionary is reduced to one array of
+    spellings per name, so records are joined with it and tested in place,
+    without copying a transcript. A dialog without a transcript counts as
+    ``''``.
     """
-    spell = aliases.select(
-        "kind", F.col("canonical").alias("_name"), name_key("alias").alias("_alias_key")
-    ).distinct()
-    spell = broadcast_if_small(spell)
-    rec = accepted.select("dialog_id", "pos", "competitor_bank", "transfer_country")
-    rec = rec.join(transcripts.select("dialog_id", text_key("full_dialog_text").alias("_tkey")), "dialog_id", "left")
-    names = rec.select(
+    spellings = aliases.groupBy("kind", "canonical").agg(F.collect_set(name_key("alias")).alias("_keys"))
+
+    def spelled(kind: str, name: str) -> DataFrame:
+        found = spellings.where(F.col("kind") == kind)
+        return broadcast_if_small(found.select(F.col("canonical").alias(name), F.col("_keys").alias(f"_{kind}")))
+
+    def mentioned(keys: str) -> Column:
+        return F.coalesce(F.exists(keys, lambda k: F.contains(F.col("_text"), k)), F.lit(False))
+
+    texts = transcripts.select("dialog_id", text_key("full_dialog_text").alias("_text"))
+    records = accepted.select("dialog_id", "pos", "competitor_bank", "transfer_country")
+    records = records.join(spelled("bank", "competitor_bank"), "competitor_bank", "left")
+    records = records.join(spelled("country", "transfer_country"), "transfer_country", "left")
+    records = records.join(texts, "dialog_id", "left").withColumn("_text", F.coalesce("_text", F.lit("")))
+    return records.select(
         "dialog_id",
         "pos",
         "competitor_bank",
-        F.coalesce("_tkey", F.lit("")).alias("_tkey"),
-        F.explode(F.array(
-            F.struct(F.lit("bank").alias("kind"), F.col("competitor_bank").alias("_name")),
-            F.struct(F.lit("country").alias("kind"), F.col("transfer_country").alias("_name")),
-        )).alias("_n"),
-    ).select("dialog_id", "pos", "competitor_bank", "_tkey", "_n.kind", "_n._name")
-    hits = names.join(spell, ["kind", "_name"], "left")
-    hit = F.coalesce(F.instr(F.col("_tkey"), F.col("_alias_key")) > 0, F.lit(False))
-    return hits.groupBy("dialog_id", "pos").agg(
-        F.first("competitor_bank").alias("competitor_bank"),
-        F.max(F.when(F.col("kind") == "bank", hit)).alias("bank_mentioned"),
-        F.max(F.when(F.col("kind") == "country", hit)).alias("country_mentioned"),
+        mentioned("_bank").alias("bank_mentioned"),
+        mentioned("_country").alias("country_mentioned"),
     )
 
 
@@ -234,7 +238,7 @@ def call_latency_profile(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per run and HTTP status (NULL: no answer): calls, mean and approximate
     median and 95th percentile of latency, to set timeouts and rate limits."""
     q = F.percentile_approx("latency_ms", [0.5, 0.95], accuracy)
-    return calls.distinct().groupBy("run_date", "status").agg(
+    return _single_calls(calls).groupBy("run_date", "status").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.avg("latency_ms").alias("avg_latency_ms"),
         q.alias("_q"),

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from parley.runtime import materialize
+from parley.runtime import materialize, read_if_written
 
 log = logging.getLogger("parley")
 
@@ -57,29 +59,52 @@ def merge_replacing_dialogs(target_rows: DataFrame, new_rows: DataFrame, replace
     return kept.unionByName(new_rows.select(*target_rows.columns))
 
 
-def upsert_mart(spark, target: str, new_rows: DataFrame, replaced_ids: DataFrame, fmt: str = "parquet") -> DataFrame:
-    """Merge ``new_rows`` into the table stored at path ``target``.
+def append_run(rows: DataFrame, target: str, run_date: date) -> None:
+    """Add the rows of a run to the table at path ``target``, partitioned by
+    run date. A repeated run adds only rows that are not stored yet."""
+    day = F.lit(run_date.isoformat()).cast("date")
+    rows = rows.withColumn("run_date", day)
+    stored = read_if_written(rows.sparkSession, target)
+    if stored is not None:
+        rows = rows.exceptAll(stored.where(F.col("run_date") == day).select(*rows.columns))
+    write_mart(rows, target, "append", ["run_date"])
+
 
-    The merged content is computed and materialised in full before the target
-    is touched, so a failure up to then leaves it as it was. The content is
-    then written to a staging folder beside the target and swapped in by two
-    renames; the previous version stays readable under a ``.previous-<id>``
-    name next to it. Returns the merged content as read back.
+def upsert_mart(spark, target: str, new_rows: DataFrame, replaced_ids: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """Merge ``new_rows`` into ``target`` (a path, or a catalog name without
+    ``/``) and return the merged content.
+
+    It is written once, to a new folder beside the current one; a failure up
+    to then leaves the target as it was. A catalog table is then pointed at the
+    new folder in one step, so readers find either the old or the new content
+    at any time. A path cannot be switched in one step: its folder is renamed
+    to ``.previous-<id>`` and the new one takes its place, with a moment in
+    between when the path is missing. The previous content is kept either way.
     """
-    current = spark.read.format(fmt).load(target)
-    merged = materialize(merge_replacing_dialogs(current, new_rows, replaced_ids))
     run_id = uuid.uuid4().hex[:12]
-    staging = f"{target.rstrip('/')}.staging-{run_id}"
-    previous = f"{target.rstrip('/')}.previous-{run_id}"
-    merged.write.mode("error").format(fmt).save(staging)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(conf)
-    if not fs.rename(path, jvm.org.apache.hadoop.fs.Path(previous)):
+    if "/" not in target and ":" not in target:
+        return _switch_table(spark, target, merge_replacing_dialogs(spark.table(target), new_rows, replaced_ids), run_id)
+    merged = merge_replacing_dialogs(spark.read.format(fmt).load(target), new_rows, replaced_ids)
+    staging, previous = (f"{target.rstrip('/')}.{kind}-{run_id}" for kind in ("staging", "previous"))
+    merged.write.format(fmt).save(staging)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = to_path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path, to_path(previous)):
         raise OSError(f"could not move {target} aside; merged rows are at {staging}")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), path):
-        fs.rename(jvm.org.apache.hadoop.fs.Path(previous), path)
+    if not fs.rename(to_path(staging), path):
+        fs.rename(to_path(previous), path)
         raise OSError(f"could not swap in {staging}; {target} restored")
     log.info("merged into %s; previous content kept at %s", target, previous)
     return spark.read.format(fmt).load(target)
+
+
+def _switch_table(spark, table: str, content: DataFrame, run_id: str) -> DataFrame:
+    facts = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if "# Partition Information" in facts:
+        raise ValueError(f"{table} is partitioned; merge into an unpartitioned table")
+    folder = f"{facts['Location'].rstrip('/').rsplit('.version-', 1)[0]}.version-{run_id}"
+    content.write.format(facts["Provider"]).save(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    log.info("%s now reads %s; previous content kept at %s", table, folder, facts["Location"])
+    return spark.table(table)

@@ -61,11 +61,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str, check: bool = True) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``, or from
+    the catalog where ``tables_dir`` is the name of a database.
 
     Tables with a declared schema are checked against it.
     """
     declared = schemas.DECLARED.get(name) if check else None
+    if not _is_path(tables_dir) and spark.catalog.databaseExists(tables_dir):
+        return scan_table(spark, f"{tables_dir}.{name}", declared)
     return scan_table(spark, table_path(tables_dir, name), declared)
 
 
