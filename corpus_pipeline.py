@@ -53,9 +53,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids, source offsets and decoded text of each document."""
+    """Token ids, source offsets and decoded text of each document.
+
+    Readers of a table may get its rows in any order. ``order_file`` and
+    ``order_row`` keep each document's place in the table read here: sorted by
+    both, the result has that table's order.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_pieces(docs, model)
+    placed = docs.withColumns({"order_file": F.col("_metadata.file_name"), "order_row": F.col("_metadata.row_index")})
+    return encode_pieces(placed, model)
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 import os
 
 import corpus_pipeline
+from parley.llm.mixing import mix_sources, tempered_weights
 from parley.runtime import materialize
 
 
@@ -24,3 +25,11 @@ def test_odd_and_empty_documents(spark, sf001):
         for _, stage in corpus_pipeline.STAGES:
             kept = materialize(stage(spark, kept, sf001))
         assert (kept.count() == 0) == rows.isEmpty()
+
+
+def test_encoded_documents_can_be_put_in_the_mixed_order(spark, sf001, tokenizer_dir):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    mixed = mix_sources(docs, tempered_weights(docs)).orderBy("mix_slot", "mix_offset")
+    encoded = materialize(corpus_pipeline.encode(spark, materialize(corpus_pipeline.mix_to_weights(spark, docs, sf001)), sf001))
+    assert encoded.select("order_file").distinct().count() > 1
+    assert [r.doc_id for r in encoded.orderBy("order_file", "order_row").collect()] == [r.doc_id for r in mixed.collect()]
