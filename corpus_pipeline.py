@@ -27,11 +27,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four in five of its five-word
-    shingles: the one with the smallest id. Documents without an id stay."""
-    kept = group_near_duplicates(docs, percent=80, words=5).where("kept").select("doc_id").distinct()
-    single = docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
-    return single.unionByName(docs.where("doc_id is null"))
+    """One row of each group that shares four in five of its five-word
+    shingles: the one with the smallest id. Repeated rows and rows without an
+    id are copies like any other, so each row gets a key of its own first."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = group_near_duplicates(rows, percent=80, key="_row", words=5).select("_row", "component_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

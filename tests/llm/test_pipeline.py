@@ -33,3 +33,14 @@ def test_encoded_documents_can_be_put_in_the_mixed_order(spark, sf001, tokenizer
     encoded = materialize(corpus_pipeline.encode(spark, materialize(corpus_pipeline.mix_to_weights(spark, docs, sf001)), sf001))
     assert encoded.select("order_file").distinct().count() > 1
     assert [r.doc_id for r in encoded.orderBy("order_file", "order_row").collect()] == [r.doc_id for r in mixed.collect()]
+
+
+def test_repeated_rows_and_copies_without_an_id_leave_one_document(spark, sf001):
+    # made-up texts, each over 200 bytes and unlike the others
+    text = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [(5, "once"), (7, "twice"), (7, "twice"), (3, "copied"), (None, "copied"), (None, "unnamed"), (None, "unnamed"), (9, "near"), (8, "near")]
+    docs = spark.createDataFrame([(i, text(name) + " end" * (i == 9), "en", "web", 1) for i, name in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    single = materialize(corpus_pipeline.keep_one_of_each_group(spark, docs, sf001))
+    left = corpus_pipeline.cut_repeated_passages(spark, single, sf001)
+    want = [(3, text("copied")), (5, text("once")), (7, text("twice")), (8, text("near")), (None, text("unnamed"))]
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=lambda r: r[0] or 99) == want
