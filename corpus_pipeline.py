@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm.languages import UNKNOWN, identify_languages, learn_languages
+from parley.llm.languages import UNKNOWN, has_letter, identify_languages, learn_languages
 from parley.llm.mixing import mix_sources, tempered_weights
 from parley.llm.near_duplicates import group_near_duplicates
 from parley.llm.pieces import encode_pieces
@@ -19,9 +19,10 @@ from parley.runtime import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told; those without text or letters go."""
-    if docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).isEmpty():
-        return docs.limit(0)
+    """Documents in which a language can be told; those without text or letters
+    go. Where no text has a language to learn from, all with a letter stay."""
+    if docs.where((F.col("text") != "") & F.col("lang").isNotNull()).isEmpty():
+        return docs.where(has_letter(F.col("text")))
     found = identify_languages(docs.withColumn("_score", F.lit(None)), learn_languages(docs))
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 

@@ -44,3 +44,9 @@ def test_repeated_rows_and_copies_without_an_id_leave_one_document(spark, sf001)
     left = corpus_pipeline.cut_repeated_passages(spark, single, sf001)
     want = [(3, text("copied")), (5, text("once")), (7, text("twice")), (8, text("near")), (None, text("unnamed"))]
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=lambda r: r[0] or 99) == want
+
+
+def test_documents_without_any_language_label_stay(spark, sf001):
+    rows = [(1, "clean text", None), (2, "12 34", None), (3, None, "en"), (4, "", "en"), (5, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf001).collect()} == {1, 5}
