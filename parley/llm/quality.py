@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.llm.samples import chosen_keys
+from parley.runtime import materialize
 
 _SPACE = r"[\x20\x09-\x0D]+"
 _SPACES = " \t\n\x0b\x0c\r"
@@ -162,18 +162,18 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "stratum") ->
     return joined.withColumn("kept", ~failed).drop("_stratum", *names.values())
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", most: int = 20_000,
+def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", text: str = "text",
                         allowed: float = 0.05, error: float = 0.05) -> DataFrame:
     """Measure every text of ``docs`` (doc_id, text and a stratum column) and
-    keep those that the rules pass.
+    tell which the rules keep.
 
-    Cut-offs come from at most ``most`` texts labelled in ``labels`` (doc_id,
-    quality), whole. Strata are few values, such as languages; null is one.
+    Cut-offs come from all texts labelled in ``labels`` (doc_id, quality).
+    Strata are few values, such as languages; null is one. Each text is
+    measured once, and the measures are kept as a table. The text column is
+    left out; other columns stay, but for those the new ones replace.
     """
     labels = labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-    labels = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    sample = labels.join(chosen_keys(labels, "doc_id", F.lit(0), most), "doc_id")
-    docs = docs.withColumnRenamed(stratum, "_of")
-    holdout = measure(docs.select("doc_id", "text", "_of").join(F.broadcast(sample), "doc_id"))
-    cutoffs = certify_cutoffs(holdout, "_of", "good", allowed, error)
-    return judge(measure(docs), cutoffs, "_of").withColumnRenamed("_of", stratum)
+    labels = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("_label"))
+    measured = materialize(measure(docs.withColumnRenamed(stratum, "_of"), text).drop(text))
+    cutoffs = certify_cutoffs(measured.join(labels, "doc_id"), "_of", "_label", allowed, error)
+    return judge(measured, cutoffs, "_of").withColumnRenamed("_of", stratum)

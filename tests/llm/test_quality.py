@@ -54,6 +54,15 @@ def test_cutoffs_need_enough_good_texts(spark):
     assert (found.rule, found.cutoff) == ("symbols", 0.5)  # the next one, 0.4, would lose a tenth of the good texts
 
 
+def test_a_small_stratum_has_cutoffs_among_many_labels(spark):
+    words = "one two three four five six seven eight nine ten"
+    docs = spark.range(40_000).selectExpr(
+        "id doc_id", "if(id < 820, 'small', 'large') lang", f"if(id < 20, '{words} ########################################', '{words}') text"
+    )
+    judged = apply_quality_rules(docs, docs.selectExpr("doc_id", "int(doc_id >= 20) quality"))
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(20))
+
+
 def test_odd_rows_and_tables(spark):
     docs = spark.createDataFrame([(i, t, None if i % 2 else "en", 1) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, lang string, kept int")
     labels = spark.createDataFrame([(0, 1), (0, None), (None, 1), (5, 0), (5, 0)], "doc_id long, quality int")
