@@ -4,36 +4,58 @@ Each source's texts form blocks of equal size. As in Pfair scheduling, a
 source of weight w may place its j-th block from slot j / w on and must have
 placed it by slot (j + 1) / w; of the blocks released, the one due first takes
 the next slot. So at every slot each source is less than one block away from
-its share. With weights in whole parts of a period the timetable repeats, and
-one period of it, a small table, places any number of blocks.
+its share. The weights are exact and blocks are numbered over the whole run,
+so this holds however long it is. Where a source ends, its slots go to the
+others by their weights, which moves their later releases and deadlines.
 """
 
 from __future__ import annotations
 
-import math
+import heapq
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parley.runtime import broadcast_if_small, materialize
+
 REST = "\0rest"  # stands for all sources without a weight of their own
 
 
-def timetable(weights: dict[str, float], period: int = 1000) -> dict[str, list[int]]:
-    """The slots, from 0 to the period's length, that each source's blocks take."""
+def timetable(weights: dict[str, float], blocks: dict[str, int] | None = None) -> dict[str, list[int]]:
+    """The slots, from 0 on, that each source's blocks take.
+
+    ``blocks`` says how many each source has. By default they are about 1,000,
+    the weights in whole blocks. One short step places each block.
+    """
     weights = {s: w for s, w in weights.items() if w > 0}
     if not weights:
         raise ValueError("mixing needs a positive weight")
-    period, total = max(period, 10 * len(weights)), sum(weights.values())
-    parts = {s: max(1, round(period * w / total)) for s, w in weights.items()}
-    length = sum(parts.values())
-    slots: dict[str, list[int]] = {s: [] for s in parts}
-    for slot in range(length):
-        due = [
-            (math.ceil((len(slots[s]) + 1) * length / n), -n, s)
-            for s, n in parts.items() if len(slots[s]) < n and len(slots[s]) * length <= slot * n
-        ]
-        slots[min(due)[2]].append(slot)
-    return slots
+    if blocks is None:
+        weights = blocks = {s: max(1, round(1000 * w / sum(weights.values()))) for s, w in weights.items()}
+    names = [s for s in weights if blocks.get(s)]
+    if not names:
+        return {}
+    weight, many = np.array([weights[s] for s in names], float), np.array([blocks[s] for s in names])
+    # with each source served at its weight until it ends, ``filled`` slots have passed at ``times``
+    ends = many / weight
+    order = np.argsort(ends)
+    times = np.concatenate([[0], ends[order]])
+    filled = np.concatenate([[0], np.cumsum(np.diff(times) * np.cumsum(weight[order][::-1])[::-1])])
+    source = np.repeat(np.arange(len(names)), many)
+    number = np.arange(len(source)) - np.repeat(np.cumsum(many) - many, many)
+    release = np.interp(number / weight[source], times, filled)
+    due = np.interp((number + 1) / weight[source], times, filled).tolist()
+    waiting = np.argsort(release, kind="stable")
+    released = np.searchsorted(release[waiting], np.arange(len(source)) + 1e-6, "right").tolist()
+    waiting, ready, taken, slots = waiting.tolist(), [], 0, np.empty(len(source), np.int64)
+    for slot, until in enumerate(released):
+        for block in waiting[taken:until]:
+            heapq.heappush(ready, (due[block], block))
+        taken = until
+        slots[heapq.heappop(ready)[1]] = slot
+    return {s: at.tolist() for s, at in zip(names, np.split(slots, np.cumsum(many)[:-1]))}
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5, most: int = 500, source: str = "source", text: str = "text") -> dict[str, float]:
@@ -57,29 +79,40 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
     that of ``REST`` or else the smallest. Columns of the two names are replaced.
     """
     spark = docs.sparkSession
-    slots = timetable({REST: min(w for w in weights.values() if w > 0), **weights})
+    weights = {s: w for s, w in weights.items() if w > 0}
+    if not weights:
+        raise ValueError("mixing needs a positive weight")
+    weights = {REST: min(weights.values()), **weights}
     docs = docs.drop("mix_slot", "mix_offset")
-    own = F.when(F.col(source).isin([s for s in slots if s != REST]), F.col(source)).otherwise(REST)
-    place = F.xxhash64(key, F.lit("mix"))
+    own = F.when(F.col(source).isin([s for s in weights if s != REST]), F.col(source)).otherwise(REST)
+    place = F.shiftrightunsigned(F.xxhash64(key, F.lit("mix")), 1)
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
-    rows = docs.select(F.col(key).alias("_key"), own.alias("_source"), place.alias("_place"), size.cast("long").alias("_size"))
-    # running sums inside slices of a source, which stay small however large it is
-    slices = max(16, docs.select(key).count() // 50_000)
-    rows = rows.withColumn("_slice", F.floor((F.shiftrightunsigned("_place", 1).cast("double") / float(1 << 63)) * slices))
-    before = Window.partitionBy("_source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("_source", "_slice").agg(F.sum("_size").alias("_n"))
-    offsets = offsets.select("_source", "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_source", "_slice").orderBy(F.shiftrightunsigned("_place", 1), "_key").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(offsets, ["_source", "_slice"])
-    rows = rows.withColumn("mix_offset", F.col("_offset") + F.col("_before")).withColumn("_block", F.floor(F.col("mix_offset") / block_bytes))
-    length = sum(map(len, slots.values()))
-    table = [(s, len(at), i, slot) for s, at in slots.items() for i, slot in enumerate(at)]
-    table = F.broadcast(spark.createDataFrame(table, "_source string, _parts long, _index long, _slot long"))
-    parts = F.create_map(*[x for s, at in slots.items() for x in (F.lit(s), F.lit(len(at)))])
-    rows = rows.withColumn("_index", F.col("_block") % parts[F.col("_source")]).join(table, ["_source", "_index"])
-    rows = rows.withColumn("mix_slot", F.floor(F.col("_block") / F.col("_parts")) * length + F.col("_slot"))
+    rows = materialize(docs.select(F.col(key).alias("_key"), own.alias("_source"), place.alias("_place"), size.cast("long").alias("_size")))
+    slices = max(16, rows.count() // 50_000)
+    rows = rows.withColumn("_slice", F.floor((F.col("_place").cast("double") / float(1 << 63)) * slices))
+    rows = _with_offsets(rows, "_source", "_place").withColumnRenamed("_offset", "mix_offset")
+    rows = rows.withColumn("_block", F.floor(F.col("mix_offset") / block_bytes))
+    sizes = rows.groupBy("_source").agg(F.sum("_size").alias("n")).collect()
+    slots = timetable(weights, {r["_source"]: -(-r.n // block_bytes) for r in sizes})
+    table = pa.table({
+        "_source": pa.array([s for s, at in slots.items() for _ in at], pa.string()),
+        "_block": pa.array([i for at in slots.values() for i in range(len(at))], pa.int64()),
+        "mix_slot": pa.array([slot for at in slots.values() for slot in at], pa.int64()),
+    })
+    rows = rows.join(broadcast_if_small(spark.createDataFrame(table)), ["_source", "_block"])
     placed = rows.groupBy("_key").agg(F.min(F.struct("mix_slot", "mix_offset")).alias("_at"))  # repeated keys stay together
     mixed = docs.join(placed, F.col(key).eqNullSafe(F.col("_key"))).select(*docs.columns, "_at.*")
     order = ["mix_slot", "mix_offset"]
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return mixed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+
+
+def _with_offsets(rows: DataFrame, group: str, order: str) -> DataFrame:
+    """Add ``_offset``, the bytes of the row's group before it. Running sums
+    are taken inside slices of a group, which stay small however large it is."""
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(group, "_slice").agg(F.sum("_size").alias("_n"))
+    starts = starts.select(group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(group, "_slice").orderBy(order, "_key", "_size").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(starts, [group, "_slice"])
+    return rows.withColumn("_offset", F.col("_start") + F.col("_before")).drop("_slice", "_start", "_before")

@@ -17,6 +17,23 @@ def test_no_source_is_a_block_away_from_its_share(weights):
             assert abs(placed - (t + 1) * len(at) / length) < 1
 
 
+def test_shares_stay_exact_over_a_long_run():
+    weights = {"large": 1 / 3, "rare": 0.0003, **{str(i): (2 / 3 - 0.0003) / 19 for i in range(19)}}
+    slots = timetable(weights, {s: round(40_000 * w) for s, w in weights.items()})
+    assert sorted(t for at in slots.values() for t in at) == list(range(sum(map(len, slots.values()))))
+    for source, at in slots.items():
+        for placed, slot in enumerate(at):
+            if slot < 39_000:  # before any source ends
+                assert abs(placed - slot * weights[source]) < 1 and abs(placed + 1 - (slot + 1) * weights[source]) < 1
+
+
+def test_sources_that_end_leave_their_slots_to_the_others():
+    slots = timetable({"a": 2, "b": 1, "c": 1}, {"a": 10, "b": 500, "c": 300})
+    assert sorted(t for at in slots.values() for t in at) == list(range(810))
+    assert max(slots["a"]) <= 20
+    assert all(abs(sum(t < end for t in slots["b"]) - (end - 10) / 2) < 1 for end in range(20, 610))
+
+
 def test_rows_stay_whole_and_follow_the_weights(spark):
     rows = [(i, "x" * 99, "big" if i % 3 else "small") for i in range(6000)] + [(None, None, None), (7, "again", "big"), (7, "again", "big")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("mix_slot", F.lit("old"))
