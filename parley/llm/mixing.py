@@ -7,6 +7,9 @@ the next slot. So at every slot each source is less than one block away from
 its share. The weights are exact and blocks are numbered over the whole run,
 so this holds however long it is. Where a source ends, its slots go to the
 others by their weights, which moves their later releases and deadlines.
+
+Sources too many to be listed share one row of blocks. In it texts stand by
+the same rule: each is due when its source, served at its own weight, gets there.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from parley.runtime import broadcast_if_small, materialize
 
 REST = "\0rest"  # stands for all sources without a weight of their own
+NONE = "\0none"  # stands for rows whose source is null
 
 
 def timetable(weights: dict[str, float], blocks: dict[str, int] | None = None) -> dict[str, list[int]]:
@@ -60,23 +64,26 @@ def timetable(weights: dict[str, float], blocks: dict[str, int] | None = None) -
 
 def tempered_weights(docs: DataFrame, power: float = 0.5, most: int = 500, source: str = "source", text: str = "text") -> dict[str, float]:
     """Weights that grow as a power below 1 of each source's bytes, so that
-    large sources do not crowd out small ones. The ``most`` largest sources get
-    their own, the others share one."""
-    sizes = docs.groupBy(F.coalesce(F.col(source), F.lit(REST)).alias("s")).agg(F.sum(F.octet_length(text)).alias("n"))
-    top = sizes.where(F.col("s") != REST).orderBy(F.desc("n"), "s").limit(most).collect()
-    weights = {r.s: max(r.n or 0, 1) ** power for r in top}
-    return {**weights, REST: min(weights.values(), default=1.0)}
+    large sources do not crowd out small ones. The ``most`` largest sources and
+    ``NONE`` are listed; ``REST`` has the sum of all other sources' weights."""
+    sizes = docs.groupBy(F.coalesce(F.col(source), F.lit(NONE)).alias("s")).agg(F.sum(F.octet_length(text)).alias("n"))
+    sizes = materialize(sizes.withColumn("w", F.pow(F.greatest(F.coalesce("n", F.lit(1)), F.lit(1)), F.lit(power))))
+    top = sizes.orderBy(F.col("s") != NONE, F.desc("n"), "s").limit(most + 1).collect()
+    weights = {r.s: r.w for r in top}
+    rest = sizes.where(~F.col("s").isin(list(weights))).agg(F.sum("w").alias("w")).first().w
+    return {**weights, REST: rest or min(weights.values(), default=1.0)}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1 << 20, key: str = "doc_id",
-                source: str = "source", text: str = "text") -> DataFrame:
+                source: str = "source", text: str = "text", power: float = 0.5) -> DataFrame:
     """Put all rows in an order in which every source keeps its weight.
 
     Returns ``docs`` in that order, with ``mix_slot`` and ``mix_offset`` (the
-    bytes of the source before the row) added to sort by again. Within a source
-    rows are shuffled by a hash. No row is dropped: when a source ends, the
-    others keep their proportions. Sources without a weight, and null, share
-    that of ``REST`` or else the smallest. Columns of the two names are replaced.
+    bytes before the row that share its weight) added to sort by again. Within
+    a source rows are shuffled by a hash. No row is dropped: when a source ends,
+    the others keep their proportions. Sources without a weight, and null if
+    ``NONE`` has none, share that of ``REST`` or else the smallest, each by the
+    given ``power`` of its bytes. Columns of the two names are replaced.
     """
     spark = docs.sparkSession
     weights = {s: w for s, w in weights.items() if w > 0}
@@ -84,22 +91,31 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
         raise ValueError("mixing needs a positive weight")
     weights = {REST: min(weights.values()), **weights}
     docs = docs.drop("mix_slot", "mix_offset")
-    own = F.when(F.col(source).isin([s for s in weights if s != REST]), F.col(source)).otherwise(REST)
+    name = F.coalesce(F.col(source), F.lit(NONE))
+    lane = F.when(name.isin([s for s in weights if s != REST]), name).otherwise(REST)
     place = F.shiftrightunsigned(F.xxhash64(key, F.lit("mix")), 1)
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
-    rows = materialize(docs.select(F.col(key).alias("_key"), own.alias("_source"), place.alias("_place"), size.cast("long").alias("_size")))
+    rows = materialize(docs.select(
+        F.col(key).alias("_key"), name.alias("_source"), lane.alias("_lane"), place.alias("_place"), size.cast("long").alias("_size")
+    ))
     slices = max(16, rows.count() // 50_000)
+    sizes = rows.groupBy("_lane").agg(F.sum("_size").alias("n")).collect()
     rows = rows.withColumn("_slice", F.floor((F.col("_place").cast("double") / float(1 << 63)) * slices))
-    rows = _with_offsets(rows, "_source", "_place").withColumnRenamed("_offset", "mix_offset")
+    rows = _with_offsets(rows, "_source", "_place")
+    # due somewhere inside the row, or all sources would start with one at once
+    inside = F.col("_size") * (F.col("_place") % 65536 + 1) / 65536
+    rows = rows.withColumn("_due", (F.col("_offset") + inside) / F.pow("_total", F.lit(power))).drop("_offset", "_total")
+    # ever fewer sources are left, so no slice of equal ratio holds more than its part
+    rows = materialize(rows.withColumn("_slice", F.floor(F.log("_due") * slices)))
+    rows = _with_offsets(rows, "_lane", "_due").withColumnRenamed("_offset", "mix_offset")
     rows = rows.withColumn("_block", F.floor(F.col("mix_offset") / block_bytes))
-    sizes = rows.groupBy("_source").agg(F.sum("_size").alias("n")).collect()
-    slots = timetable(weights, {r["_source"]: -(-r.n // block_bytes) for r in sizes})
+    slots = timetable(weights, {r["_lane"]: -(-r.n // block_bytes) for r in sizes})
     table = pa.table({
-        "_source": pa.array([s for s, at in slots.items() for _ in at], pa.string()),
+        "_lane": pa.array([s for s, at in slots.items() for _ in at], pa.string()),
         "_block": pa.array([i for at in slots.values() for i in range(len(at))], pa.int64()),
         "mix_slot": pa.array([slot for at in slots.values() for slot in at], pa.int64()),
     })
-    rows = rows.join(broadcast_if_small(spark.createDataFrame(table)), ["_source", "_block"])
+    rows = rows.join(broadcast_if_small(spark.createDataFrame(table)), ["_lane", "_block"])
     placed = rows.groupBy("_key").agg(F.min(F.struct("mix_slot", "mix_offset")).alias("_at"))  # repeated keys stay together
     mixed = docs.join(placed, F.col(key).eqNullSafe(F.col("_key"))).select(*docs.columns, "_at.*")
     order = ["mix_slot", "mix_offset"]
@@ -108,11 +124,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
 
 
 def _with_offsets(rows: DataFrame, group: str, order: str) -> DataFrame:
-    """Add ``_offset``, the bytes of the row's group before it. Running sums
-    are taken inside slices of a group, which stay small however large it is."""
-    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``_offset``, the bytes of the row's group before it, and ``_total``,
+    those of the whole group. Running sums are taken inside slices of a group,
+    which stay small however large it is."""
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(group, "_slice").agg(F.sum("_size").alias("_n"))
-    starts = starts.select(group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    starts = starts.select(group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(whole).alias("_total"))
     within = Window.partitionBy(group, "_slice").orderBy(order, "_key", "_size").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(starts, [group, "_slice"])
     return rows.withColumn("_offset", F.col("_start") + F.col("_before")).drop("_slice", "_start", "_before")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parley.llm.mixing import REST, mix_sources, timetable
+from parley.llm.mixing import NONE, REST, mix_sources, tempered_weights, timetable
 
 
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 0.7, "b": 0.1, "c": 0.1, "d": 0.1, "e": 0}, {str(i): i + 1 for i in range(30)}])
@@ -44,3 +44,16 @@ def test_rows_stay_whole_and_follow_the_weights(spark):
     assert mix_sources(docs.limit(0), {"a": 1}).count() == 0
     with pytest.raises(ValueError):
         timetable({"a": 0})
+
+
+def test_null_and_unlisted_sources_keep_their_own_shares(spark):
+    sizes = {"big": 6400, None: 3600, "mid": 1600, "low": 400, **{f"site{i}": 4 for i in range(300)}}
+    rows = [(s, "x" * 99) for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    weights = tempered_weights(docs, most=1)
+    root = lambda n: (99 * n) ** 0.5
+    assert weights == pytest.approx({"big": root(6400), NONE: root(3600), REST: root(1600) + root(400) + 300 * root(4)})
+    first = [r.source for r in mix_sources(docs, weights, block_bytes=2000).limit(1480).collect()]
+    total = sum(n ** 0.5 for n in sizes.values())
+    for source in ("big", None, "mid", "low"):
+        assert abs(first.count(source) - 1480 * sizes[source] ** 0.5 / total) < 25
