@@ -12,6 +12,7 @@ from parley.llm.languages import identify_languages, learn_languages
 from parley.llm.mixing import mix_sources, tempered_weights
 from parley.llm.near_duplicates import group_near_duplicates
 from parley.llm.near_vectors import group_near_vectors
+from parley.llm.packing import pack_pieces, tokenize_pieces
 from parley.llm.pieces import encode_pieces
 from parley.llm.quality import apply_quality_rules
 from parley.llm.repeats import remove_repeats
@@ -114,3 +115,12 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return group_near_vectors(_table(spark, sf_dir, "embeddings"), least=0.95)
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's ids lie in training sequences of 2,048 tokens,
+    with a checksum of the ids for the job that writes the sequences."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    pieces = tokenize_pieces(docs, _tokenizer("byte_bpe_50k.json"), capacity=2048)
+    light = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(light, capacity=2048)
