@@ -65,6 +65,7 @@ class RowWriter:
 
     def __init__(self, columns: str, limit: int = 8 << 20):
         types = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
+        types |= {"boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
         self.schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, columns.split(","))])
         self.limit, self.rows, self.size = limit, [], 0
 
