@@ -43,7 +43,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
-        for rows, data, bounds in text_slices(batches, text):
+        for rows, data, bounds in text_slices(batches, text, 8 << 20):
             ids, ends = encoder.encode(data, bounds)
             ids = np.insert(ids, ends[1:], np.uint32(end_id)).astype("<u4")
             ends = ends + np.arange(len(ends))

@@ -1,11 +1,16 @@
 import os
+import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from parley.llm.batches import flat_bytes
 from parley.llm.packing import pack_pieces, plan_best_fit, tokenize_pieces
 from parley.llm.queries import packed_documents
+from parley.llm.token_ids import WordEncoder
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -65,6 +70,21 @@ def test_documents_are_packed_whole(spark, tokenizer_dir):
     assert max(filled.values()) <= 100
 
 
+def test_ids_equal_the_library_on_mixed_texts(tokenizer_dir):
+    """Texts drawn from characters at which words may or may not end."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    parts = [
+        *" .,'<>|!?:;aB7²漢。ñ\u3000\u00a0\u2003—😀\x85\x1c\x00\n\t\r", "  ", "'s", "<|endoftext|>", "the", "42",
+    ]
+    pick = random.Random(3)
+    texts = ["".join(pick.choices(parts, k=pick.randrange(30))) for _ in range(5000)]
+    ids, ends = WordEncoder(path, remembered=1000).encode(*flat_bytes(pa.array(texts)))
+    wanted = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in pairwise(ends)] == [w.ids for w in wanted]
+
+
 def test_pieces_that_do_not_fit_are_refused(spark):
     with pytest.raises(ValueError, match="1 to 8 tokens"):
         pack_pieces(spark.createDataFrame([(9,)], "length long"), capacity=8)
