@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.llm.batches import text_slices
-from parley.llm.token_ids import WordEncoder
+from parley.llm.token_ids import word_encoder
 from parley.runtime import materialize
 
 
@@ -42,7 +42,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_i
     schema = T.StructType([*(docs.schema[k] for k in kept), *(T.StructField(k, t) for k, t in new.items())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for rows, data, bounds in text_slices(batches, text, 8 << 20):
             ids, ends = encoder.encode(data, bounds)
             ids = np.insert(ids, ends[1:], np.uint32(end_id)).astype("<u4")

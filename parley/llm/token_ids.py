@@ -11,6 +11,7 @@ encoded, and the slice's ids are gathered from them.
 from __future__ import annotations
 
 import os
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -97,3 +98,9 @@ class WordEncoder:
         total = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.ends[which] - total[:-1], sizes) + np.arange(total[-1])]
         return ids, total[np.searchsorted(starts, bounds)]
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The process's encoder: words that one task has met are known to the next."""
+    return WordEncoder(path)
