@@ -81,7 +81,8 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
 
     Each step is one join of the open chains with the one-step lookup; the
     loop ends when no chain is open. ``hops`` counts replacements that changed
-    the key. A chain whose key recurs is a cycle: ``in_cycle`` is true and
+    the key, and ``final_name`` is the name that the last of them gave; without
+    any it is the entry's own canonical. A chain whose key recurs is a cycle: ``in_cycle`` is true and
     ``final_name`` and ``hops`` are NULL. Keys are finite and every chain
     keeps those it has seen, so each one ends, however long.
     """
@@ -124,7 +125,7 @@ def resolve_alias_chains(aliases: DataFrame) -> DataFrame:
             (F.col("done") | finish_plain | finish_cycle).alias("done"),
             (F.col("in_cycle") | finish_cycle).alias("in_cycle"),
             F.when(finish_plain & no_entry, F.col("cur_name"))
-            .when(finish_plain, F.col("next_name"))
+            .when(finish_plain, F.coalesce("cur_name", "next_name"))
             .otherwise(F.col("final_name"))
             .alias("final_name"),
         )

@@ -167,16 +167,15 @@ def pending_dialogs(selected_ids: DataFrame, calls: DataFrame, run: PricingRun)
     return out.where(pending).select("dialog_id", made.alias("attempts_made"))
 
 
-def backfill_transcripts(dialogs: DataFrame, phrases: DataFrame, run: PricingRun,
-                         run_dates=RECORDED_RUN_DATES, start_time=RUN_START_TIME,
-                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Calendar-day transcripts as each daily run saw them.
+def dialogs_by_run(dialogs: DataFrame, run: PricingRun, run_dates=RECORDED_RUN_DATES,
+                   start_time=RUN_START_TIME) -> DataFrame:
+    """The dialogs each daily run selected: ``run_date, dialog_id``, the run's
+    start ``as_of`` and ``k``, the dialog's qualifying rows.
 
     A run at ``start_time`` of its date saw only rows loaded by then. Each
     dialog row is expanded into the runs it qualifies for (loaded in time,
     started within that run's look-back), a literal array filtered per row,
-    so the dialog table is read once for all runs. Phrases are then joined to
-    the (run, dialog) pairs and kept when loaded by that run's start.
+    so the dialog table is read once for all runs.
     """
     runs = []
     for d in run_dates:
@@ -192,9 +191,18 @@ def backfill_transcripts(dialogs: DataFrame, phrases: DataFrame, run: PricingRun
         lambda r: (F.col("loaded_at") <= r["as_of"]) & (F.col("startedat") >= r["cutoff"]),
     )
     pairs = line.select(F.col("object_id").alias("dialog_id"), F.explode(qualifying).alias("r"))
-    k = pairs.groupBy(F.col("r.run_date").alias("run_date"), "dialog_id").agg(
+    return pairs.groupBy(F.col("r.run_date").alias("run_date"), "dialog_id").agg(
         F.first("r.as_of").alias("as_of"), F.count(F.lit(1)).alias("k")
     )
+
+
+def backfill_transcripts(dialogs: DataFrame, phrases: DataFrame, run: PricingRun,
+                         run_dates=RECORDED_RUN_DATES, start_time=RUN_START_TIME,
+                         hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Calendar-day transcripts as each daily run saw them, see
+    ``dialogs_by_run``. Phrases are joined to the (run, dialog) pairs and kept
+    when loaded by that run's start."""
+    k = dialogs_by_run(dialogs, run, run_dates, start_time)
     p = filter_text_present(phrases).select(
         F.col("dialog_entityid").alias("dialog_id"), "startedat", "speakertype", "text", "loaded_at"
     )

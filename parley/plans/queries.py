@@ -19,7 +19,7 @@ from parley.operators import reports as rep
 from parley.operators import replies as rp
 from parley.operators import transcripts as tr
 from parley.operators.ordering import global_rank
-from parley.plans import pricing
+from parley.plans import incremental, pricing
 from parley.runtime import materialize
 from parley.settings import default_run
 from parley.sources import extract_sql
@@ -290,6 +290,12 @@ def backfill_transcripts(spark, tables_dir):
     return pricing.backfill_transcripts(_t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"), RUN)
 
 
+def plan_incremental_run(spark, tables_dir):
+    """Which dialogs of the run need a model call and which keep their last reply."""
+    return incremental.plan_incremental_run(
+        _t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"), _calls(spark, tables_dir), RUN)
+
+
 # ----------------------------------------------------------- quality, reports
 
 

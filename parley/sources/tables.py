@@ -6,6 +6,7 @@ import os
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley import schemas
@@ -90,8 +91,9 @@ def scan_partitions(spark: SparkSession, path: str, predicate, fmt: str = "parqu
     """Read a partitioned table, keeping only the partitions ``predicate`` selects.
 
     ``predicate`` is a Column or SQL text over partition columns. It is first
-    applied to the folder names (``column=value``), so the files of other
-    partitions are neither listed nor opened.
+    applied to the folder names (``column=value``), read with the types a read
+    of the whole table would give them, so the files of other partitions are
+    neither listed nor opened and the rows are those of a filtered plain read.
     """
     folders = _partition_folders(spark, path)
     names = [k for k, _ in folders[0][1]] if folders else []
@@ -99,9 +101,37 @@ def scan_partitions(spark: SparkSession, path: str, predicate, fmt: str = "parqu
         raise ValueError(f"{path} has no partition folders")
     columns = ", ".join(f"`{n}` string" for n in ["_folder", *names])
     found = spark.createDataFrame([(folder, *(v for _, v in values)) for folder, values in folders], columns)
-    chosen = [r["_folder"] for r in found.where(predicate).select("_folder").collect()]
+    types = _partition_types(found, names)
+    typed = found.withColumns({name: F.col(f"`{name}`").cast(kind) for name, kind in types.items()})
+    chosen = [r["_folder"] for r in typed.where(predicate).select("_folder").collect()] or [folders[0][0]]
     reader = spark.read.format(fmt).option("basePath", path)
-    return reader.load(chosen or folders[0][0]).where(predicate)
+    stored = reader.load(chosen[0]).schema
+    schema = T.StructType([f for f in stored if f.name not in types] + [T.StructField(*pair) for pair in types.items()])
+    return reader.schema(schema).load(chosen).where(predicate)
+
+
+# Types that Spark tries in turn for the values of a partition column.
+_PARTITION_TYPES = (T.IntegerType(), T.LongType(), T.DecimalType(38, 0), T.DoubleType(), T.DateType())
+
+
+def _partition_types(folders: DataFrame, names: list[str]) -> dict[str, T.DataType]:
+    """The type of each partition column: the first that all its values fit."""
+    spark = folders.sparkSession
+    if spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled") != "true":
+        return dict.fromkeys(names, T.StringType())
+    moment = T.TimestampNTZType() if spark.conf.get("spark.sql.timestampType") == "TIMESTAMP_NTZ" else T.TimestampType()
+    kinds = [*_PARTITION_TYPES, moment]
+    # A decimal stands for whole numbers beyond 64 bits only, a date has no time.
+    shape = {2: "^[+-]?[0-9]+$", 4: "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"}
+
+    def fits(name: str, i: int):
+        value = F.col(f"`{name}`")
+        good = value.try_cast(kinds[i]).isNotNull() & (value.rlike(shape[i]) if i in shape else F.lit(True))
+        return F.every(value.isNull() | good).alias(f"{name}.{i}")
+
+    facts = folders.agg(*[fits(n, i) for n in names for i in range(len(kinds))], *[F.count(f"`{n}`").alias(n) for n in names]).first()
+    first = lambda n: next((kind for i, kind in enumerate(kinds) if facts[f"{n}.{i}"]), T.StringType())
+    return {n: first(n) if facts[n] else T.StringType() for n in names}
 
 
 def _partition_folders(spark: SparkSession, path: str) -> list[tuple[str, list[tuple[str, str | None]]]]:

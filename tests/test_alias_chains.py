@@ -18,7 +18,7 @@ def _walk(names):
                 break
             nk = brute_force.key(canon)
             if nk == cur:
-                out.append((kind, start, canon, hops, False))
+                out.append((kind, start, name if hops else canon, hops, False))
                 break
             if nk in seen:
                 out.append((kind, start, None, None, True))
@@ -55,3 +55,12 @@ def test_long_chain_is_not_a_cycle(spark):
     aliases = aliases.withColumn("updated_at", aliases.updated_at.cast("timestamp_ntz"))
     got = {r["alias_key"]: (r["final_name"], r["hops"], r["in_cycle"]) for r in resolve_alias_chains(aliases).collect()}
     assert got == {f"n{i}": ("n80", 80 - i, False) for i in range(80)}
+
+
+def test_last_replacement_names_the_result(spark):
+    rows = [(1, "bank", "a", "B one", "2025-01-01 00:00:00"), (2, "bank", "b one", "b  ONE", "2025-01-01 00:00:00")]
+    aliases = spark.createDataFrame(rows, "alias_id long, kind string, alias string, canonical string, updated_at string")
+    aliases = aliases.withColumn("updated_at", aliases.updated_at.cast("timestamp_ntz"))
+    from parley.operators.aliases import resolve_alias_chains
+    got = {r["alias_key"]: (r["final_name"], r["hops"]) for r in resolve_alias_chains(aliases).collect()}
+    assert got == {"a": ("B one", 1), "b one": ("b  ONE", 0)}

@@ -58,6 +58,22 @@ def test_only_selected_partitions_are_listed(spark, tmp_path):
     assert none.columns == got.columns and none.count() == 0
 
 
+@pytest.mark.parametrize("values, predicate", [
+    ("id", "part >= '9'"), ("id", "part BETWEEN 9 AND 11"), ("id * 10000000000", "part > 20000000000"),
+    ("id / 4", "part < 2.5"), ("concat('v ', id)", "part > 'v 2'"), ("date'2026-01-01' + int(id)", "part >= date'2026-01-09'"),
+    ("if(id % 2 = 0, id, null)", "part IS NULL OR part > 9"), ("if(id = 3, 'x', string(id))", "part > '2'"),
+    ("timestamp'2026-01-01 00:00:00' + make_interval(0, 0, 0, 0, id)", "part >= timestamp'2026-01-01 09:00:00'"),
+    ("id % 2 = 0", "part = 'true'"),
+])
+def test_partitions_are_chosen_as_a_plain_read_filters(spark, tmp_path, values, predicate):
+    path = str(tmp_path / "t")
+    spark.range(24).selectExpr("id", f"cast({values} AS string) AS part").write.partitionBy("part").parquet(path)
+    got, plain = scan_partitions(spark, path, predicate), spark.read.parquet(path).where(predicate)
+    assert got.dtypes == plain.dtypes
+    assert sorted(got.collect()) == sorted(plain.collect()) and plain.count()
+    assert len(got.inputFiles()) == plain.select("_metadata.file_path").distinct().count()
+
+
 def test_recursive_scan_refuses_another_schema(spark, sf001):
     with pytest.raises(SchemaMismatch):
         scan_recursive(spark, os.path.join(sf001, "dialogs.parquet"), PHRASES)
