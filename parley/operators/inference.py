@@ -56,8 +56,9 @@ def default_template(no_data: str = NO_DATA_PHRASE) -> PromptTemplate:
     return PromptTemplate(head=head, middle="\nРасшифровка:\n", tail="\n")
 
 
-def render_prompt(transcripts: DataFrame, template: PromptTemplate | None = None) -> DataFrame:
-    """``dialog_id, prompt``: the template filled with the id and transcript."""
+def render_prompt(transcripts: DataFrame, template: PromptTemplate | None = None,
+                  keys: tuple[str, ...] = ("dialog_id",)) -> DataFrame:
+    """``keys`` and ``prompt``: the template filled with the id and transcript."""
     t = template or default_template()
     prompt = F.concat(
         F.lit(t.head),
@@ -66,7 +67,7 @@ def render_prompt(transcripts: DataFrame, template: PromptTemplate | None = None
         F.coalesce(F.col("full_dialog_text"), F.lit("")),
         F.lit(t.tail),
     )
-    return transcripts.select("dialog_id", prompt.alias("prompt"))
+    return transcripts.select(*keys, prompt.alias("prompt"))
 
 
 def build_chat_request(prompts: DataFrame, model: str, temperature: float = 0.01, n: int = 1) -> DataFrame:

@@ -113,13 +113,13 @@ def _missing(c: Column) -> Column:
 
 
 def conform_records(records: DataFrame, aliases: DataFrame, home_bank: str = HOME_BANK,
-                    home_country: str = HOME_COUNTRY) -> DataFrame:
+                    home_country: str = HOME_COUNTRY, keys: tuple[str, ...] = ("dialog_id",)) -> DataFrame:
     """Every decoded element with typed mart fields, ``accepted`` and the first
     ``reject_reason``; fields are filled for refused objects too, and NULL for
-    elements that are not objects."""
+    elements that are not objects. ``keys`` as in ``explode_records``."""
     f = offer_fields(records)
     f = f.select(
-        "dialog_id",
+        *keys,
         "pos",
         "kind",
         echoed_id().alias("echoed"),
@@ -148,7 +148,7 @@ def conform_records(records: DataFrame, aliases: DataFrame, home_bank: str = HOM
         .when(F.col("raw_country_canon") == F.lit(home_country), F.lit("domestic"))
     )
     return f.select(
-        "dialog_id",
+        *keys,
         "pos",
         reason.isNull().alias("accepted"),
         reason.alias("reject_reason"),

@@ -157,8 +157,9 @@ def classify_outcome(final_replies: DataFrame, sentinel: str = NO_DATA_PHRASE) -
     )
 
 
-def explode_records(outcomes: DataFrame) -> DataFrame:
+def explode_records(outcomes: DataFrame, keys: tuple[str, ...] = ("dialog_id",)) -> DataFrame:
     """One row per element of each ``ok`` dialog's decoded array, repeats kept.
+    ``keys`` are kept; with several runs in ``outcomes`` they name the run too.
 
     Adds ``pos`` (0-based), ``kind`` (object, array, string, number, boolean
     or null), ``n_keys`` (distinct keys of an object, else NULL), ``element``
@@ -171,9 +172,9 @@ def explode_records(outcomes: DataFrame) -> DataFrame:
         F.from_json("decoded", "array<variant>").alias("v"),
         F.from_json(quote_numbers("decoded"), "array<string>").alias("j"),
     )
-    rows = ok.select("dialog_id", F.posexplode(zipped).alias("pos", "e"))
+    rows = ok.select(*keys, F.posexplode(zipped).alias("pos", "e"))
     rows = rows.select(
-        "dialog_id",
+        *keys,
         F.col("pos").cast("int").alias("pos"),
         F.col("e.v").alias("element"),
         unquote_numbers("e.j").alias("element_json"),

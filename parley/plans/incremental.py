@@ -26,8 +26,10 @@ ANSWERED = ("ok", "no_data", "empty_array")
 
 
 def answered_runs(calls: DataFrame, max_attempts: int = 3) -> DataFrame:
-    """``run_date, dialog_id`` of every run that answered a dialog."""
+    """``run_date, dialog_id`` of every run that answered a dialog. The outcomes
+    are stored first: a filter on them would decode each reply several times."""
     outcomes = classify_outcome(select_final_reply(calls, max_attempt=max_attempts, by_run=True))
+    outcomes = materialize(outcomes.select("run_date", "dialog_id", "status"))
     return outcomes.where(F.col("status").isin(*ANSWERED)).select("run_date", "dialog_id")
 
 

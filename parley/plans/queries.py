@@ -19,6 +19,7 @@ from parley.operators import reports as rep
 from parley.operators import replies as rp
 from parley.operators import transcripts as tr
 from parley.operators.ordering import global_rank
+from parley.operators.parts import transcript_parts as cut_transcripts
 from parley.plans import incremental, pricing
 from parley.runtime import materialize
 from parley.settings import default_run
@@ -107,6 +108,11 @@ def assemble_transcripts(spark, tables_dir):
     return tr.assemble_transcripts(_t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"), RUN.split)
 
 
+def transcript_parts(spark, tables_dir):
+    """The run's transcripts in parts of at most 4,000 characters."""
+    return cut_transcripts(recent_transcripts_calendar(spark, tables_dir), limit=4000)
+
+
 def sort_dialogs(spark, tables_dir):
     ranked = global_rank(recent_transcripts_calendar(spark, tables_dir), "dialog_id", "rank")
     return ranked.select("dialog_id", "rank", "full_dialog_text").orderBy("rank")
