@@ -20,7 +20,7 @@ from parley.operators import replies as rp
 from parley.operators import transcripts as tr
 from parley.operators.ordering import global_rank
 from parley.operators.parts import transcript_parts as cut_transcripts
-from parley.plans import incremental, pricing
+from parley.plans import incremental, pricing, ranking
 from parley.runtime import materialize
 from parley.settings import default_run
 from parley.sources import extract_sql
@@ -302,6 +302,13 @@ def plan_incremental_run(spark, tables_dir):
         _t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"), _calls(spark, tables_dir), RUN)
 
 
+def rank_dialogs_for_calls(spark, tables_dir):
+    """The dialogs of the last two days, likeliest to hold offers first."""
+    return ranking.rank_dialogs_for_calls(
+        _t(spark, tables_dir, "dialogs"), _t(spark, tables_dir, "phrases"), _calls(spark, tables_dir),
+        _aliases(spark, tables_dir), RUN)
+
+
 # ----------------------------------------------------------- quality, reports
 
 
