@@ -19,6 +19,7 @@ from parley.operators import reports as rep
 from parley.operators import replies as rp
 from parley.operators import transcripts as tr
 from parley.operators.ordering import global_rank
+from parley.operators import suggestions
 from parley.operators.parts import transcript_parts as cut_transcripts
 from parley.plans import incremental, pricing, ranking
 from parley.runtime import materialize
@@ -225,6 +226,11 @@ def resolve_alias_chains(spark, tables_dir):
     return al.resolve_alias_chains(_aliases(spark, tables_dir))
 
 
+def suggest_aliases(spark, tables_dir):
+    """An official name for each spelling the dictionary does not know."""
+    return suggestions.suggest_aliases(unknown_names(spark, tables_dir), resolve_alias_chains(spark, tables_dir))
+
+
 # ------------------------------------------------------------ flagship job
 
 
