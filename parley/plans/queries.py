@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parley.operators import aliases as al
 from parley.operators import inference as inf
+from parley.operators import mentions
 from parley.operators import offers as of
 from parley.operators import quality as qa
 from parley.operators import reports as rep
@@ -21,7 +22,7 @@ from parley.operators import transcripts as tr
 from parley.operators.ordering import global_rank
 from parley.operators import suggestions
 from parley.operators.parts import transcript_parts as cut_transcripts
-from parley.plans import incremental, pricing, ranking
+from parley.plans import backfill, incremental, pricing, ranking
 from parley.runtime import materialize
 from parley.settings import default_run
 from parley.sources import extract_sql
@@ -315,6 +316,29 @@ def rank_dialogs_for_calls(spark, tables_dir):
         _aliases(spark, tables_dir), RUN)
 
 
+def unreported_quotes(spark, tables_dir):
+    """Competitors' prices quoted in a dialog that its reply never reported."""
+    result = pricing_run(spark, tables_dir, keep_records=True)
+    return mentions.unreported_quotes(
+        materialize(result.outcomes.select("dialog_id", "status")), _t(spark, tables_dir, "phrases"), result.conformed,
+        _aliases(spark, tables_dir), RUN.home_bank)
+
+
+def bank_name_drift(spark, tables_dir):
+    """How often replies of all runs spell a bank in an unlisted way, by week."""
+    aliases = _aliases(spark, tables_dir)
+    records = backfill.records_by_run(backfill.classified_by_run(_calls(spark, tables_dir)), aliases, RUN)
+    named = materialize(records.where(al.present_name("raw_bank")).select("dialog_id", "raw_bank"))
+    starts = latest_dialog_version(spark, tables_dir).select(F.col("object_id").alias("dialog_id"), "startedat")
+    return mentions.bank_name_drift(named, starts, aliases)
+
+
+def quote_context(spark, tables_dir):
+    """The phrases around quoted prices in the run's dialogs."""
+    selected = _selected(spark, tables_dir).select(F.col("object_id").alias("dialog_id"))
+    return mentions.quote_context(_t(spark, tables_dir, "phrases"), selected)
+
+
 # ----------------------------------------------------------- quality, reports
 
 

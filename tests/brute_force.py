@@ -28,7 +28,7 @@ MISSING = object()
 
 def rows(tables_dir: str, sql: str) -> list[dict]:
     con = duckdb.connect()
-    for t in ("dialogs", "model_calls", "aliases"):
+    for t in ("dialogs", "phrases", "model_calls", "aliases"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
