@@ -39,3 +39,12 @@ def figures_mean(text) -> Column:
         .when((n == 2) & a_exact.isNotNull() & b_exact.isNotNull(), exact_mean)
         .when(n == 2, float_mean)
     )
+
+
+def named_values(text) -> Column:
+    """Every value a text may state: each of its figures, and the mean of each
+    two successive ones, read as in ``figures_mean``."""
+    found = F.regexp_extract_all(col_(text), F.lit(FIGURE_PATTERN), 0)
+    one = F.transform(found, lambda f: _figure(f).try_cast("double"))
+    two = F.zip_with(found, F.slice(found, 2, 1_000_000_000), lambda a, b: figures_mean(F.concat(a, F.lit(" "), b)))
+    return F.array_distinct(F.filter(F.concat(one, two), lambda v: v.isNotNull()))

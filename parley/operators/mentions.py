@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions.numbers import named_values
 from parley.functions.text import name_key
 from parley.operators.aliases import alias_lookup
 from parley.operators.joins import skew_join
@@ -90,6 +91,31 @@ def unreported_quotes(outcomes: DataFrame, phrases: DataFrame, records: DataFram
     return lost.join(outcomes, "dialog_id").select("dialog_id", F.col("bank").alias("competitor_bank"), "status", "n_phrases")
 
 
+def offer_evidence(accepted: DataFrame, phrases: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The phrase behind each accepted offer: one that names the bank, by any
+    spelling of the dictionary, and the commission or two figures around it.
+
+    ``n_phrases`` counts such phrases; ``phrase_id`` and ``quote`` are of the one
+    said first. Phrases meet offers by dialog and value, so a long dialog is not
+    compared with each of its offers.
+    """
+    offers = accepted.select("dialog_id", "pos", "competitor_bank", "transfer_commission")
+    spoken = spoken_phrases(phrases, offers).select(
+        F.col("dialog_entityid").alias("dialog_id"), "object_id", "startedat", "text", name_key("text").alias("key"))
+    valued = spoken.withColumn("transfer_commission", F.explode(named_values("key")))
+    spellings = alias_lookup(aliases).where("kind = 'bank' AND name_key != ''").groupBy(F.col("canonical").alias("competitor_bank"))
+    spellings = spellings.agg(F.collect_list("name_key").alias("names"))
+    named = offers.join(broadcast_if_small(spellings), "competitor_bank", "left")
+    own = F.filter(F.array(name_key("competitor_bank")), lambda n: n != "")
+    named = named.withColumn("names", F.concat(own, F.coalesce("names", F.array().cast("array<string>"))))
+    found = valued.join(named, ["dialog_id", "transfer_commission"]).where(F.exists("names", lambda n: has_name(F.col("key"), n)))
+    first = F.min(F.struct(F.col("startedat").isNull(), "startedat", "object_id", "text")).alias("first")
+    found = found.groupBy("dialog_id", "pos").agg(F.count(F.lit(1)).alias("n_phrases"), first)
+    return offers.join(found, ["dialog_id", "pos"], "left").select(
+        *offers.columns, F.coalesce("n_phrases", F.lit(0)).alias("n_phrases"),
+        F.col("first.object_id").alias("phrase_id"), F.col("first.text").alias("quote"))
+
+
 def bank_name_drift(records: DataFrame, starts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per bank and week of the dialogs: offers and the share of those whose
     spelling of the bank the dictionary does not know.

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from parley.functions.text import date_lit, ntz
 from parley.operators.inference import infer_tolerant, render_prompt
 from parley.operators.joins import HOT_KEY_ROWS, skew_join
+from parley.operators.masking import mask_numbers
 from parley.operators.offers import accepted_offers, conform_records, rejected_records
 from parley.operators.quality import stage_check, warn_empty_stages
 from parley.operators.replies import classify_outcome, explode_records, select_final_reply
@@ -236,7 +237,8 @@ def _as_logged(called: DataFrame, run: PricingRun) -> DataFrame:
 def call_pending(transcripts: DataFrame, client_factory, run: PricingRun, call_log: str, template=None,
                  parallelism: int | None = None, slices: int = 8) -> DataFrame:
     """Prompt the model for every transcript that ``call_log`` does not answer
-    yet, and return the log's calls.
+    yet, and return the log's calls. Card, contract and account numbers are
+    masked first, see ``mask_numbers``; nobody outside the bank gets them.
 
     The dialogs are called in ``slices`` parts, each appended to the log once
     it is done. A run that stops can be started again with the same log: only
@@ -247,7 +249,7 @@ def call_pending(transcripts: DataFrame, client_factory, run: PricingRun, call_l
     if logged is None:
         logged = spark.createDataFrame([], MODEL_CALLS)
     pending = pending_dialogs(transcripts.select("dialog_id").distinct(), logged, run)
-    prompts = materialize(render_prompt(transcripts, template).join(pending, "dialog_id"))
+    prompts = materialize(render_prompt(mask_numbers(transcripts), template).join(pending, "dialog_id"))
     part = F.pmod(F.xxhash64("dialog_id"), F.lit(slices))
     for i in range(slices):
         called = infer_tolerant(prompts.where(part == i), client_factory, parallelism, run.max_attempts,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parley.functions.text import ntz
 from parley.operators import aliases as al
 from parley.operators import inference as inf
 from parley.operators import mentions
@@ -20,12 +21,13 @@ from parley.operators import reports as rep
 from parley.operators import replies as rp
 from parley.operators import transcripts as tr
 from parley.operators.ordering import global_rank
-from parley.operators import suggestions
+from parley.operators import masking, price_lists, suggestions
 from parley.operators.parts import transcript_parts as cut_transcripts
 from parley.plans import backfill, incremental, pricing, ranking
 from parley.runtime import materialize
 from parley.settings import default_run
 from parley.sources import extract_sql
+from parley.sources.sinks import merge_replacing_dialogs
 from parley.sources.tables import load
 
 RUN = default_run()
@@ -339,6 +341,40 @@ def quote_context(spark, tables_dir):
     return mentions.quote_context(_t(spark, tables_dir, "phrases"), selected)
 
 
+def mask_personal_data(spark, tables_dir):
+    """The run's transcripts without card, contract and account numbers."""
+    masked = masking.mask_numbers(recent_transcripts_calendar(spark, tables_dir))
+    return masked.select("dialog_id", "n_cards", "n_numbers", F.col("full_dialog_text").alias("masked_text"))
+
+
+def offer_evidence(spark, tables_dir):
+    """The phrase that each accepted offer comes from."""
+    records = materialize(conform_records(spark, tables_dir).where("accepted"))
+    return mentions.offer_evidence(records, _t(spark, tables_dir, "phrases"), _aliases(spark, tables_dir))
+
+
+def price_history(spark, tables_dir):
+    return price_lists.price_history(_t(spark, tables_dir, "price_mart"), _t(spark, tables_dir, "dialogs"))
+
+
+def price_list_changes(spark, tables_dir):
+    """What the run's offers change on the current price list."""
+    mart = _t(spark, tables_dir, "price_mart")
+    offers = pricing_mart_from_replies(spark, tables_dir).withColumn("loaded_at", ntz(RUN.as_of))
+    ids = tr.dialog_multiplicity(_selected(spark, tables_dir)).select("dialog_id")
+    merged = materialize(merge_replacing_dialogs(mart, offers, ids))
+    return price_lists.price_list_changes(mart, merged, _t(spark, tables_dir, "dialogs"))
+
+
+def reply_stability(spark, tables_dir):
+    """How far successive runs agree on the offers of a dialog."""
+    classified = backfill.classified_by_run(_calls(spark, tables_dir), RUN.max_attempts)
+    offers = backfill.records_by_run(classified, _aliases(spark, tables_dir), RUN).where("accepted")
+    answered = classified.where(F.col("status").isin(*incremental.ANSWERED)).select("run_date", "dialog_id")
+    texts = backfill_transcripts(spark, tables_dir).select("run_date", "dialog_id", F.sha2("full_dialog_text", 256).alias("digest"))
+    return price_lists.reply_stability(answered, texts, offers)
+
+
 # ----------------------------------------------------------- quality, reports
 
 

@@ -95,3 +95,23 @@ def test_quote_context(spark, tables):
         "dialog_id": "bigint", "first_phrase": "int", "last_phrase": "int", "n_quotes": "int", "context_text": "string"}
     rows = [tuple(r) for r in found.collect()]
     assert want and set(rows) == want and len(rows) == len(want)
+
+
+def test_offer_evidence(spark, tables):
+    names = B.lookup(tables)
+    offers = [r for r in Q.conform_records(spark, tables).collect() if r.accepted]
+    said, want = spoken(tables, {r.dialog_id for r in offers}), set()
+    for o in offers:
+        keys = {B.key(o.competitor_bank)} | {k for (kind, k), bank in names.items() if kind == "bank" and bank == o.competitor_bank}
+        proof = []
+        for p in said.get(o.dialog_id, []):
+            key = B.key(p["text"])
+            figures = B.FIGURE.findall(key)
+            values = {B.commission(f) for f in figures} | {B.commission(f"{a} {b}") for a, b in zip(figures, figures[1:])}
+            named = any(re.search(rf"(?<![^\W_]){re.escape(k)}(?![^\W_])", key) for k in keys if k)
+            if named and o.transfer_commission in values:
+                proof.append((p["startedat"] is None, p["startedat"], p["object_id"], p["text"]))
+        first = min(proof, default=(None,) * 4)
+        want.add((o.dialog_id, o.pos, o.competitor_bank, o.transfer_commission, len(proof), first[2], first[3]))
+    rows = [tuple(r) for r in Q.offer_evidence(spark, tables).collect()]
+    assert set(rows) == want and len(rows) == len(want) and any(r[4] for r in rows)

@@ -39,3 +39,13 @@ def test_no_answered_dialog_is_called_again(spark, tmp_path):
     assert replies == {i: None if i == 3 else 'quoted " reply\n' for i in range(40)}
     call_pending(transcripts, factory, run, log, slices=4)
     assert calls.value == 39 + run.max_attempts
+
+
+def test_prompts_carry_masked_numbers(spark, tmp_path):
+    run = PricingRun(as_of=datetime(2026, 1, 11), run_date=date(2026, 1, 11))
+    # A made-up card number with a valid checksum, and a made-up contract number.
+    texts = [(1, "CLIENT: card 4111 1111 1111 1111, contract 12345678, 1.5%")]
+    transcripts = spark.createDataFrame(texts, "dialog_id long, full_dialog_text string")
+    logged = call_pending(transcripts, lambda: lambda prompt: prompt, run, str(tmp_path / "calls"), slices=1)
+    reply = select_final_reply(logged, run.run_date).first().reply
+    assert "card **** **** **** ****, contract ********, 1.5%" in reply
