@@ -45,6 +45,35 @@ def global_rank(df: DataFrame, key: str, name: str = "rank", partitions: int | N
     return df.join(ranks, key)
 
 
+def in_ranked_order(df: DataFrame, key: str, name: str = "rank", keys: DataFrame | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """The rows in ascending order of the unique ``key``, with their rank from 1.
+
+    The rows move once. Approximate quantiles of the keys part them into ranges
+    and the exact number of keys in each gives its first rank; both need the
+    keys alone, which ``keys`` may give where computing the rows is costly. Then
+    every row is sent straight to its range's partition and sorted there.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = (df if keys is None else keys).select(key)
+    cuts = keys.agg(F.percentile_approx(key, [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
+    bounds = F.lit(sorted(set(cuts))) if cuts else F.array().cast("array<bigint>")
+
+    def halve(at, _):
+        middle = F.floor((at["low"] + at["high"]) / 2).cast("int")
+        right = F.struct((middle + 1).alias("low"), at["high"].alias("high"))
+        left = F.struct(at["low"].alias("low"), middle.alias("high"))
+        return F.when(at["low"] >= at["high"], at).when(F.get(bounds, middle) <= F.col(key), right).otherwise(left)
+
+    whole = F.struct(F.lit(0).alias("low"), F.size(bounds).alias("high"))
+    part = F.aggregate(F.sequence(F.lit(0), F.lit(len(cuts).bit_length())), whole, halve, lambda at: at["low"])
+    sizes = {r[0]: r[1] for r in keys.groupBy(part.alias("part")).count().collect()}  # one for each partition
+    firsts = [sum(size for p, size in sizes.items() if p < i) for i in range(len(set(cuts)) + 1)]
+    rows = df.withColumn("_part", part).repartitionById(len(firsts), F.col("_part")).sortWithinPartitions(key)
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return rows.withColumn(name, F.get(F.lit(firsts), F.col("_part")) + local + 1).drop("_part")
+
+
 def _range_number(df: DataFrame, group: str, order: list, name: str, partitions: int) -> DataFrame:
     """Row numbers within ``group`` for rows of a few very large groups.
 

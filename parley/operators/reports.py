@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions.json import json_long_at
+from parley.functions.json import allow_repeated_keys, chat_reply, json_long_at
 from parley.functions.text import name_key, text_key
 from parley.operators.quality import latest_dialog_version
-from parley.operators.replies import classify_outcome, is_success, read_chat_response, select_final_reply
+from parley.operators.replies import classify_outcome, is_success, select_final_reply
 from parley.runtime import broadcast_if_small
 
 OFFER_FIELDS = (
@@ -125,14 +125,17 @@ def call_error_summary(calls: DataFrame) -> DataFrame:
 
 def call_usage_by_day(calls: DataFrame) -> DataFrame:
     """Per run: calls, distinct dialogs, answered calls and tokens spent (the
-    body's usage.total_tokens when it is a JSON integer)."""
-    r = read_chat_response(calls)
+    body's usage.total_tokens when it is a JSON integer). Bodies are read during
+    the scan; repeated calls are told apart by what is left of them."""
+    allow_repeated_keys(calls.sparkSession)
+    answered = F.coalesce(is_success() & chat_reply("body").isNotNull(), F.lit(False))
     tokens = F.when(F.col("ok"), F.coalesce(json_long_at("body", "$.usage.total_tokens"), F.lit(0))).otherwise(0)
+    r = _single_calls(calls.withColumn("ok", answered).withColumn("tokens", tokens))
     return r.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count_distinct("dialog_id").alias("n_dialogs"),
         F.count_if("ok").alias("n_ok"),
-        F.sum(tokens).cast("long").alias("total_tokens"),
+        F.sum("tokens").cast("long").alias("total_tokens"),
     )
 
 

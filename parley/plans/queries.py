@@ -20,7 +20,7 @@ from parley.operators import quality as qa
 from parley.operators import reports as rep
 from parley.operators import replies as rp
 from parley.operators import transcripts as tr
-from parley.operators.ordering import global_rank
+from parley.operators.ordering import in_ranked_order
 from parley.operators import masking, price_lists, suggestions
 from parley.operators.parts import transcript_parts as cut_transcripts
 from parley.plans import backfill, incremental, pricing, ranking
@@ -118,8 +118,9 @@ def transcript_parts(spark, tables_dir):
 
 
 def sort_dialogs(spark, tables_dir):
-    ranked = global_rank(recent_transcripts_calendar(spark, tables_dir), "dialog_id", "rank")
-    return ranked.select("dialog_id", "rank", "full_dialog_text").orderBy("rank")
+    ids = tr.dialog_multiplicity(_selected(spark, tables_dir))
+    ranked = in_ranked_order(recent_transcripts_calendar(spark, tables_dir), "dialog_id", keys=ids)
+    return ranked.select("dialog_id", "rank", "full_dialog_text")
 
 
 # ------------------------------------------------------------------- replies

@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from parley.operators.ordering import global_rank, number_within
+from parley.operators.ordering import global_rank, in_ranked_order, number_within
 from parley.operators.transcripts import join_keep_empty, number_phrases, select_dialogs
 from parley.plans import queries as Q
 from parley.sources.tables import load
@@ -36,6 +36,18 @@ def test_global_rank(spark):
     assert [got[k] for k in keys] == list(range(1, len(keys) + 1))
 
 
+def test_rows_in_ranked_order(spark):
+    for size, partitions in ((1000, 7), (3, 7), (1, 1), (0, 4), (50, 1)):
+        df = spark.range(size).selectExpr("id * id * 37 % 1000003 AS k", "id").repartition(3)
+        rows = in_ranked_order(df, "k", partitions=partitions).collect()
+        assert [(r.k, r.rank) for r in rows] == [(k, i) for i, k in enumerate(sorted(r.k for r in df.collect()), 1)]
+
+
+def test_transcripts_move_once_for_their_order(spark, sf001):
+    plan = Q.sort_dialogs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") + plan.count("rangepartitioning") <= 1 and "Sort [dialog_id" in plan
+
+
 def test_busy_dialog_lines_sorted_across_tasks(spark, sf001):
     from parley.operators.transcripts import dialog_lines
     phrases = load(spark, sf001, "phrases")
