@@ -4,7 +4,8 @@ For each language a tree of byte contexts, up to ``order`` bytes deep, holds
 how often each byte followed. A byte costs the code length that its longest
 known context gives it; a byte new to a context costs an escape (method C,
 without exclusions) and is then priced one byte shorter. The language whose
-frozen tree codes a text in the fewest bits is the prediction.
+frozen tree codes a text in the fewest bits is the prediction; of equal ones
+the first in code-point order.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 
 from parley.llm.batches import map_texts, text_slices
 from parley.llm.hashing import KeyIndex
-from parley.llm.samples import chosen_keys
+from parley.llm.samples import NothingToLearn, chosen_keys
 
 UNKNOWN = "und"
 _U = np.uint64
@@ -95,7 +96,7 @@ def learn_languages(
     They are learned from at most ``per_language`` whole texts of each
     language, those with the smallest hashed keys, so that the trees stay
     small however many rows there are. Rows without text or language are
-    passed over. Raises ``ValueError`` if no row is left.
+    passed over. Raises ``NothingToLearn`` if no row is left.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")
@@ -120,7 +121,7 @@ def learn_languages(
         .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()
     )
     if counts.empty:
-        raise ValueError("no labelled text to learn languages from")
+        raise NothingToLearn("no labelled text to learn languages from")
     languages = sorted(counts["language"].unique())
     keys, at = np.unique(counts["gram"].to_numpy(np.int64).view(_U), return_inverse=True)
     table = np.zeros((len(keys), len(languages)))

@@ -83,7 +83,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
     a source rows are shuffled by a hash. No row is dropped: when a source ends,
     the others keep their proportions. Sources without a weight, and null if
     ``NONE`` has none, share that of ``REST`` or else the smallest, each by the
-    given ``power`` of its bytes. Columns of the two names are replaced.
+    given ``power`` of its bytes. Columns of the two names are replaced. Rows
+    with the same key stay together; a row without one is placed by its text.
     """
     spark = docs.sparkSession
     weights = {s: w for s, w in weights.items() if w > 0}
@@ -93,10 +94,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
     docs = docs.drop("mix_slot", "mix_offset")
     name = F.coalesce(F.col(source), F.lit(NONE))
     lane = F.when(name.isin([s for s in weights if s != REST]), name).otherwise(REST)
-    place = F.shiftrightunsigned(F.xxhash64(key, F.lit("mix")), 1)
+    own = F.when(F.col(key).isNotNull(), F.xxhash64(key, F.lit("mix"))).otherwise(F.xxhash64(source, text))
+    place = F.shiftrightunsigned(own, 1)
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
     rows = materialize(docs.select(
-        F.col(key).alias("_key"), name.alias("_source"), lane.alias("_lane"), place.alias("_place"), size.cast("long").alias("_size")
+        own.alias("_key"), name.alias("_source"), lane.alias("_lane"), place.alias("_place"), size.cast("long").alias("_size")
     ))
     slices = max(16, rows.count() // 50_000)
     sizes = rows.groupBy("_lane").agg(F.sum("_size").alias("n")).collect()
@@ -117,7 +119,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], block_bytes: int = 1
     })
     rows = rows.join(broadcast_if_small(spark.createDataFrame(table)), ["_lane", "_block"])
     placed = rows.groupBy("_key").agg(F.min(F.struct("mix_slot", "mix_offset")).alias("_at"))  # repeated keys stay together
-    mixed = docs.join(placed, F.col(key).eqNullSafe(F.col("_key"))).select(*docs.columns, "_at.*")
+    mixed = docs.join(placed, own == F.col("_key")).select(*docs.columns, "_at.*")
     order = ["mix_slot", "mix_offset"]
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return mixed.repartitionByRange(partitions, *order).sortWithinPartitions(*order)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.archives import read_bundles, write_bundles
-from parley.llm.languages import identify_languages, learn_languages
+from parley.llm.languages import UNKNOWN, identify_languages, learn_languages
 from parley.llm.mixing import mix_sources, tempered_weights
 from parley.llm.near_duplicates import group_near_duplicates
 from parley.llm.near_vectors import group_near_vectors
@@ -16,6 +16,7 @@ from parley.llm.packing import pack_pieces, tokenize_pieces
 from parley.llm.pieces import encode_pieces
 from parley.llm.quality import apply_quality_rules
 from parley.llm.repeats import remove_repeats
+from parley.llm.samples import NothingToLearn
 from parley.llm.token_counts import count_tokens
 from parley.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -54,27 +55,36 @@ def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predicted language of every document. A quarter of the documents is
-    held out from learning, to measure accuracy on."""
+    held out from learning, to measure accuracy on. Without any labelled text
+    every language is unknown."""
     docs = _table(spark, sf_dir, "documents")
     held_out = _fold("doc_id", 4) == 2
-    trees = learn_languages(docs.where(~held_out))
+    try:
+        trees = learn_languages(docs.where(~held_out))
+    except NothingToLearn:
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     found = identify_languages(docs.select("doc_id", "text"), trees, drop=("text",))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document. A fifth of the labels is held out
-    from learning, to measure accuracy on."""
+    from learning, to measure accuracy on. Without labelled texts of both kinds
+    there is no evidence against any document."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = _fold("doc_id", 5) == 0
-    model = learn_toxicity(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    try:
+        model = learn_toxicity(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    except NothingToLearn:
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     scored = score_toxicity(docs, model, drop=("text",))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality measures of every document and whether the rules keep it, with
-    at most one good document in twenty rejected in any language."""
+    """Quality measures of every document and whether the rules keep it. Of the
+    good documents that pass the base limits, at most one in twenty is rejected
+    in any language."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     judged = apply_quality_rules(docs, _table(spark, sf_dir, "labels"))
     return judged.select(

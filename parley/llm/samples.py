@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+class NothingToLearn(ValueError):
+    """The labelled rows cannot teach a model what it is to tell apart."""
+
+
 def chosen_keys(rows: DataFrame, key: str, group: str | Column, per_group: int) -> DataFrame:
     """Distinct keys (column ``key``) of at most ``per_group`` rows of each group.
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from parley.llm.batches import map_texts, text_slices
 from parley.llm.hashing import KeyIndex, SpanHasher, byte_values
-from parley.llm.samples import chosen_keys
+from parley.llm.samples import NothingToLearn, chosen_keys
 
 STEM_BYTES = 5
 FOLDS = 4
@@ -171,7 +171,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, least
     At most ``most`` labelled texts are used, whole. A word counts once a text,
     and only if ``least`` texts have it. Chance and the logistic curve are
     fitted on scores that each text gets from the other folds' words. Raises
-    ``ValueError`` without texts of both labels.
+    ``NothingToLearn`` without texts of both labels.
     """
     sample = _labelled_sample(docs, labels, most)
     spark = docs.sparkSession
@@ -192,7 +192,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, least
 
     texts = sample.groupBy("toxic", "fold").count().toPandas()
     if set(texts.toxic) != {0, 1}:
-        raise ValueError("learning toxicity needs texts of both labels")
+        raise NothingToLearn("learning toxicity needs texts of both labels")
     cells = [(t, f) for t in (1, 0) for f in range(FOLDS)]
     counts = sample.drop("doc_id").mapInArrow(count, "key long, stem long, toxic int, fold int, n long")
     counts = counts.groupBy("key", "stem").agg(*[

@@ -57,3 +57,11 @@ def test_null_and_unlisted_sources_keep_their_own_shares(spark):
     total = sum(n ** 0.5 for n in sizes.values())
     for source in ("big", None, "mid", "low"):
         assert abs(first.count(source) - 1480 * sizes[source] ** 0.5 / total) < 25
+
+
+def test_rows_without_a_key_are_spread_by_source(spark):
+    rows = [(None, s, f"text {i} " + "x" * 90) for s in ("a", "b") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mix_sources(docs, {"a": 1, "b": 1}, block_bytes=2000).collect()
+    assert len(mixed) == 2000 and len({r.mix_slot for r in mixed}) > 80
+    assert abs([r.source for r in mixed[:500]].count("a") - 250) < 45
