@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from parley.llm.mixing import mix_sources, tempered_weights
 from parley.runtime import materialize
@@ -50,3 +52,16 @@ def test_documents_without_any_language_label_stay(spark, sf001):
     rows = [(1, "clean text", None), (2, "12 34", None), (3, None, "en"), (4, "", "en"), (5, "слово", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, sf001).collect()} == {1, 5}
+
+
+def test_missing_languages_are_filled_and_own_columns_stay(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    hidden = docs.withColumns({"lang": F.when(F.col("doc_id") % 5 > 0, F.col("lang")), "score": F.lit(0.123), "n_bytes": F.lit("b"), "mix_slot": F.lit("m")})
+    known = materialize(corpus_pipeline.keep_known_languages(spark, hidden, sf001))
+    assert known.columns == hidden.columns and known.where("lang IS NULL").isEmpty()
+    filled = known.where("doc_id % 5 = 0").select("doc_id", "lang").join(docs.where("lang IS NOT NULL").select("doc_id", F.col("lang").alias("marked")), "doc_id")
+    assert filled.count() > 100 and filled.where("lang != marked").count() < 0.03 * filled.count()
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        known = materialize(stage(spark, known, sf001))
+    assert known.columns == hidden.columns
+    assert [tuple(r) for r in known.select("score", "n_bytes", "mix_slot").distinct().collect()] == [(0.123, "b", "m")]
