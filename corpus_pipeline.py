@@ -6,6 +6,7 @@ Run it with ``run(spark, folder)``, where ``folder`` holds ``documents.parquet``
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +16,32 @@ from parley.llm.mixing import mix_sources, tempered_weights
 from parley.llm.near_duplicates import group_near_duplicates
 from parley.llm.pieces import encode_pieces
 from parley.llm.repeats import remove_repeats
+from parley.llm.samples import NothingToLearn
 from parley.runtime import materialize
 
 
+def _beside(docs: DataFrame, new: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)``, which adds the columns ``new``. Columns of the documents
+    with such names are renamed meanwhile; ``_restored`` gives them back."""
+    return step(docs.withColumnsRenamed({c: f"own__{c}" for c in docs.columns if c.lower() in new}))
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents' own ``columns`` as they were before ``_beside``."""
+    return rows.select(*[F.col(f"own__{c}").alias(c) if f"own__{c}" in rows.columns else F.col(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language can be told; those without text or letters
-    go. Where no text has a language to learn from, all with a letter stay."""
-    if docs.where((F.col("text") != "") & F.col("lang").isNotNull()).isEmpty():
+    go. A missing ``lang`` is filled with the language that the text is written
+    in. Where no text has a language to learn from, all with a letter stay."""
+    try:
+        trees = learn_languages(docs)
+    except NothingToLearn:
         return docs.where(has_letter(F.col("text")))
-    found = identify_languages(docs.withColumn("_score", F.lit(None)), learn_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    found = _beside(docs, ("lang_pred", "score"), lambda rows: identify_languages(rows, trees))
+    known = found.where(F.col("lang_pred") != UNKNOWN)
+    return _restored(known.withColumn("lang", F.coalesce("lang", "lang_pred")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +58,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once. A document
     with nothing left goes; a character that a cut splits goes too."""
-    kept = remove_repeats(docs, width=200)
+    kept = _beside(docs, ("n_bytes", "n_removed", "n_spans", "kept_bytes"), lambda rows: remove_repeats(rows, width=200))
     text = F.when(F.col("n_removed") == 0, F.decode("kept_bytes", "UTF-8")).otherwise(_valid_text(F.col("kept_bytes")))
     left = kept.withColumn("text", text).where(F.trim("text") != "")
-    return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    left = left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return _restored(left, docs.columns)
 
 
 def _valid_text(data):
@@ -53,7 +71,8 @@ def _valid_text(data):
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents, in the order that gives each source its weight."""
-    return mix_sources(docs, tempered_weights(docs)).select(*docs.columns)
+    weights = tempered_weights(docs)
+    return _restored(_beside(docs, ("mix_slot", "mix_offset"), lambda rows: mix_sources(rows, weights)), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
