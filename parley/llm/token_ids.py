@@ -52,7 +52,7 @@ class WordEncoder:
     normalisation; truncation and padding are switched off.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -96,8 +96,9 @@ class WordEncoder:
         which = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         sizes = self.ends[which + 1] - self.ends[which]
         total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(self.ends[which] - total[:-1], sizes) + np.arange(total[-1])]
-        return ids, total[np.searchsorted(starts, bounds)]
+        at = np.repeat((self.ends[which] - total[:-1]).astype(np.int32), sizes)
+        at += np.arange(total[-1], dtype=np.int32)
+        return self.ids[at], total[np.searchsorted(starts, bounds)]
 
 
 @cache
