@@ -1,15 +1,17 @@
 """Exact token counts of texts of any length.
 
 A byte-level BPE tokenizer first splits a text into words, each with the
-space before it, and never merges across that split. So between two visible
-characters parted by one space the text can be cut, and the parts' token
-counts add up. ``TokenCounter`` uses this twice:
-
-* a document longer than ``chunk_chars`` is taken in overlapping chunks, each
-  with the offsets of its cuts. Neighbouring chunks are spliced at a cut that
-  both have found in their overlap; where they share none (a long run without
-  spaces), the overlap doubles until they do or the document ends;
-* the counts of short parts are remembered, as words recur.
+space before it, and never merges across that split. It finds words from left
+to right, so from the start of any word on, a text is encoded as if it began there.
+
+* A document longer than ``chunk_chars`` is encoded in chunks, each with the
+  offsets of its words. The text around a chunk's end is encoded a second time
+  from another start. Where both find a word to start, the first knows all that
+  comes before and the second what follows, so the text is spliced there. Where
+  they agree nowhere (a long word), the overlap doubles until they do or the
+  document ends.
+* Shorter documents are cut between two visible characters parted by one
+  space, and the counts of short parts are remembered, as words recur.
 """
 
 from __future__ import annotations
@@ -35,13 +37,16 @@ class TokenCounter:
     normalisation, truncation or padding.
     """
 
-    def __init__(self, path: str, chunk_chars: int = 1 << 18, overlap: int = 1 << 10, remembered: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, chunk_chars: int = 1 << 16, overlap: int = 1 << 10, remembered: int = 1_000_000):
+        from tokenizers import Tokenizer, processors
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)  # a word's offset includes its space
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unsure = max(map(len, ["  ", *special]))  # so near a chunk's end, a special string may be cut
         self.chunk_chars, self.overlap, self.remembered = chunk_chars, overlap, remembered
         self.known: dict[str, int] = {}
 
@@ -65,27 +70,31 @@ class TokenCounter:
         first, *rest = _CUT.split(text)
         return [first, *[" " + p for p in rest]]
 
+    def words(self, text: str) -> tuple[np.ndarray, np.ndarray, int]:
+        """(each word's offset, the tokens before it, all tokens)."""
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        first = np.flatnonzero(np.diff(np.array(found.word_ids, np.int64), prepend=-1))
+        return np.array(found.offsets, np.int64)[first, 0], first, len(found)
+
     def count(self, text: str) -> int:
         if len(text) <= self.chunk_chars:
             return sum(self.part_counts(self.parts(text)))
         total, start = 0, 0
-        while start < len(text):
+        while True:
             end, overlap = start + self.chunk_chars, self.overlap
             while True:
-                chunk = self.parts(text[start : end + overlap])
-                if end + overlap >= len(text):
-                    return total + sum(self.part_counts(chunk))
-                cuts = start + np.cumsum([len(p) for p in chunk])[:-1]
-                following = self.parts(text[end : end + 2 * overlap])
-                theirs = end + np.cumsum([len(p) for p in following])[:-1]
-                common = np.intersect1d(cuts[cuts > end], theirs)
+                stop = end + overlap
+                offsets, before, n = self.words(text[start:stop])
+                if stop >= len(text):
+                    return total + n
+                again = self.words(text[end : stop + overlap])[0]
+                common = np.intersect1d(start + offsets, end + again)
+                common = common[(common > end) & (common <= stop - self.unsure)]
                 if len(common):
                     break
                 overlap *= 2
-            kept = int(np.searchsorted(cuts, common[0])) + 1
-            total += sum(self.part_counts(chunk[:kept]))
+            total += int(before[np.searchsorted(offsets, common[0] - start)])
             start = int(common[0])
-        return total
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024, text: str = "text") -> DataFrame:

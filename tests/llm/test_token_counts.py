@@ -22,6 +22,21 @@ def test_chunks_are_spliced_to_the_count_of_the_whole_text(path):
         assert counter.count(text) == len(whole.encode(text, add_special_tokens=False)), repr(text)
 
 
+@pytest.mark.parametrize("text", ["и снова те же слова, " * 9000, "漢字かな交じり文。" * 9000, "<|endoftext|>" * 9000])
+def test_no_call_takes_a_long_text_whole(path, text):
+    counter, lengths = TokenCounter(path, chunk_chars=10_000, overlap=100), []
+    words = counter.words
+    counter.words = lambda part: lengths.append(len(part)) or words(part)
+    assert counter.count(text) == len(Tokenizer.from_file(path).encode(text, add_special_tokens=False))
+    assert max(lengths) <= 10_100
+
+
+def test_the_overlap_grows_over_a_long_word(path):
+    text = "short words " * 20 + "x" * 3000 + " and more words" * 20
+    counter = TokenCounter(path, chunk_chars=100, overlap=8)
+    assert counter.count(text) == len(Tokenizer.from_file(path).encode(text, add_special_tokens=False))
+
+
 def test_odd_rows(spark, path):
     whole = Tokenizer.from_file(path)
     docs = spark.createDataFrame([(i, t, "kept", True) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, source string, N_Tokens boolean")
