@@ -14,7 +14,7 @@ template, so percent signs, braces or backticks in it pass through intact.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import repeat
 from dataclasses import dataclass
 
@@ -86,6 +86,18 @@ def build_chat_request(prompts: DataFrame, model: str, temperature: float = 0.01
     return req.withColumn("body", F.to_json(F.struct("model", "messages", "n", "temperature")))
 
 
+ANSWERED_AT_ONCE = 100  # rows whose replies are passed on together
+
+
+def _few_rows(batches: Iterator) -> Iterator:
+    """The rows of ``batches``, a few at a time: prompts are long, and a whole
+    batch of them would be copied for its replies."""
+    for pdf in batches:
+        for first in range(0, len(pdf), ANSWERED_AT_ONCE):
+            yield pdf.iloc[first : first + ANSWERED_AT_ONCE]
+        del pdf  # before the next batch is read
+
+
 def infer(prompts: DataFrame, client_factory: Callable[[], Callable[[str], str]],
           parallelism: int | None = None, prompt_col: str = "prompt") -> DataFrame:
     """Add ``reply`` from one model call per row; a failing call fails the task."""
@@ -93,9 +105,8 @@ def infer(prompts: DataFrame, client_factory: Callable[[], Callable[[str], str]]
 
     def call(batches):
         ask = client_factory()
-        for pdf in batches:
-            pdf["reply"] = [ask(p) for p in pdf[prompt_col]]
-            yield pdf
+        for pdf in _few_rows(batches):
+            yield pdf.assign(reply=[ask(p) for p in pdf[prompt_col]])
 
     df = prompts.repartition(parallelism) if parallelism else prompts
     return df.mapInPandas(call, schema)
@@ -123,7 +134,7 @@ def infer_tolerant(prompts: DataFrame, client_factory: Callable[[], Callable[[st
 
     def call(batches):
         ask = client_factory()
-        for pdf in batches:
+        for pdf in _few_rows(batches):
             replies, errors, attempts = [], [], []
             for p, made in zip(pdf[prompt_col], pdf[made_col] if made_col else repeat(0)):
                 reply, error, n = None, None, int(made)
@@ -139,8 +150,7 @@ def infer_tolerant(prompts: DataFrame, client_factory: Callable[[], Callable[[st
                 replies.append(reply)
                 errors.append(error)
                 attempts.append(n)
-            pdf["reply"], pdf["error"], pdf["attempts"] = replies, errors, attempts
-            yield pdf
+            yield pdf.assign(reply=replies, error=errors, attempts=attempts)
 
     df = prompts.repartition(parallelism) if parallelism else prompts
     return df.mapInPandas(call, schema)
