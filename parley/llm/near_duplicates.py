@@ -7,9 +7,9 @@ coordinate-value pairs and pairs of texts that meet often enough are compared
 on their full sets. Three things keep this linear on copied text:
 
 * texts with equal sets are one class and compared once;
-* each text leaves out its most common pairs. All texts rank pairs alike, so
-  two of them can lose no more common ones than one text leaves out, which the
-  threshold allows for;
+* each text leaves out its most common pairs, by their counts over all texts.
+  All texts rank pairs alike, so two of them can lose no more common ones than
+  one text leaves out, which the threshold allows for;
 * within a posting list texts first meet only one hub, and components grow
   from the links found;
 * texts of lists that still hold several components are compared by what sets
@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from parley.llm.batches import text_slices
 from parley.llm.components import connected_components
-from parley.llm.hashing import KeyIndex, SpanHasher, byte_values, mix
-from parley.llm.samples import chosen_keys
+from parley.llm.hashing import SpanHasher, byte_values, mix
 from parley.runtime import broadcast_if_small, materialize
 
 COORDINATES, HASHES = 48, 128
-OMITTED = 3  # common pairs that a text leaves out
+OMITTED = 3  # common pairs that a text leaves out at most
+COMMON = 100  # a pair is common if more texts have it
 MATCHES = 2  # posted coordinates that a similar pair shares at least
 _U = np.uint64
 _VALUES = byte_values(11)
@@ -79,23 +79,14 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return mix(value + at.astype(_U))
 
 
-def _sketch(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray] | None) -> DataFrame:
+def _sketch(docs: DataFrame, width: int) -> DataFrame:
     """(id, n, set, postings) of each text."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches):
-        index = KeyIndex(shared.value[0]) if shared.value and len(shared.value[0]) else None
         for rows, data, bounds in text_slices(batches, "text"):
             sets = shingle_sets(data, bounds, width)
             full = [s for s in sets if len(s)]
-            pairs = signatures(full) if full else np.zeros((0, COORDINATES), _U)
-            if index:
-                at = index.find(pairs.ravel()).reshape(pairs.shape)
-                often = np.where(at >= 0, shared.value[1][at], 0)
-                pairs = np.take_along_axis(pairs, np.lexsort((pairs, often), axis=1), 1)
-            if shared.value:
-                pairs = pairs[:, : COORDINATES - OMITTED]
-            lists = iter(pairs.view(np.int64))
+            lists = iter(signatures(full).view(np.int64) if full else ())
             digests = [mix(np.array([s.sum(), np.bitwise_xor.reduce(mix(s)) if len(s) else 0], _U)).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays([
                 rows.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
@@ -105,13 +96,19 @@ def _sketch(docs: DataFrame, width: int, common: tuple[np.ndarray, np.ndarray] |
     return docs.mapInArrow(run, "id long, n long, set binary, postings array<long>")
 
 
-def _common_pairs(docs: DataFrame, width: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often frequent coordinate-value pairs occur among at most ``most``
-    texts. This only ranks pairs; it decides nothing about a text."""
-    chosen = chosen_keys(docs, "id", F.lit(0), most)
-    sample = _sketch(docs.join(F.broadcast(chosen), "id"), width, None)
-    found = sample.select(F.explode("postings").alias("pair")).groupBy("pair").count().where("count >= 5").toPandas()
-    return found["pair"].to_numpy(np.int64).view(_U), found["count"].to_numpy(np.int64)
+def post(texts: DataFrame) -> DataFrame:
+    """The posting lists (pair, id, n, central) of ``texts`` (id, n, postings).
+
+    Pairs of one text only are left out, and of each text's common pairs the
+    ``OMITTED`` most common. ``central`` says how many texts its others meet.
+    """
+    posted = texts.select("id", "n", F.explode("postings").alias("pair"))
+    met = materialize(posted.groupBy("pair").agg(F.count(F.lit(1)).alias("many")).where("many > 1"))
+    each = posted.join(broadcast_if_small(met), "pair").groupBy("id", "n").agg(F.collect_list(F.struct("many", "pair")).alias("pairs"))
+    ranked = F.sort_array("pairs", asc=False)
+    each = each.select("id", "n", F.filter(ranked, lambda p, place: (place >= OMITTED) | (p["many"] <= COMMON)).alias("pairs"))
+    central = F.aggregate("pairs", F.lit(0).cast("long"), lambda total, p: total + p["many"])
+    return each.select("id", "n", central.alias("central"), F.explode("pairs.pair").alias("pair"))
 
 
 def _both_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -212,29 +209,23 @@ def _sizes_allow(percent: int):
     return 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
 
 
-def group_near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text", words: int = 3, most: int = 20_000) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text", words: int = 3) -> DataFrame:
     """Group texts whose shingles of ``words`` words agree to at least ``percent``.
 
     Returns (key, n_shingles, component_id, kept) for every row: the size of
     the text's set, the smallest key reachable by links, and whether that is
     its own. Words part at white space, A-Z count as a-z. Texts without words
     link with nothing. ``percent`` must be at least 80, below which the
-    signature would miss pairs. ``most`` bounds the sample that ranks common
-    coordinates. Keys are integers; a row with a null key gets its group's id,
-    or null where no other row of the group has one.
+    signature would miss pairs. Keys are integers; a row with a null key gets its
+    group's id, or null where no other row of the group has one.
     """
     if percent < 80:
         raise ValueError("percent must be at least 80")
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    sketches = materialize(_sketch(docs, words, _common_pairs(docs, words, most)))
+    sketches = materialize(_sketch(docs, words))
     classes = sketches.where("n > 0").groupBy("set").agg(F.min(F.struct(F.isnull("id"), "id", "n", "postings")).alias("r"))
-    posted = classes.select(F.col("r.id").alias("id"), F.col("r.n").alias("n"), F.explode("r.postings").alias("pair"))
-    posted = posted.where("id is not null")
-    met = materialize(posted.groupBy("pair").agg(F.count(F.lit(1)).alias("many")).where("many > 1"))
-    posted = materialize(posted.join(broadcast_if_small(met), "pair"))
     # the text that others were copied from shares most with them, and makes the best hub
-    central = posted.groupBy("id").agg(F.sum("many").alias("central"))
-    posted = materialize(posted.drop("many").join(central, "id"))
+    posted = materialize(post(classes.select("r.*").where("id is not null")))
     hubs = posted.groupBy("pair").agg(F.max(F.struct("central", "id", "n")).alias("hub")).select("pair", "hub.*")
     found = posted.alias("a").join(hubs.alias("b"), "pair").where(F.col("a.id") != F.col("b.id")).where(_sizes_allow(percent))
     found = found.groupBy(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).agg(F.count(F.lit(1)).alias("matches"))

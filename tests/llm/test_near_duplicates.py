@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from parley.llm.near_duplicates import group_near_duplicates
+from parley.llm.near_duplicates import COMMON, OMITTED, group_near_duplicates, post
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -71,3 +71,15 @@ def test_rows_without_a_key_join_their_group(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in group_near_duplicates(docs).collect())
     assert found == [(0, 0, True), (0, 5, False), (5, 5, True), (7, 5, False), (9, 9, True)]
+
+
+def test_common_pairs_are_counted_over_all_texts(spark):
+    # pair p is shared by the first COMMON + p texts, pair 100 + i / 2 by two of them
+    many = COMMON + 6
+    rows = [(i, 9, [p for p in range(1, 7) if i < COMMON + p] + [100 + i // 2, 1000 + i]) for i in range(many)]
+    posted = {}
+    for r in post(spark.createDataFrame(rows, "id long, n long, postings array<long>")).collect():
+        posted.setdefault(r.id, set()).add(r.pair)
+    for i, _, pairs in rows:
+        common = sorted(p for p in pairs if p < 100)
+        assert posted[i] == {*common[: max(0, len(common) - OMITTED)], 100 + i // 2}
