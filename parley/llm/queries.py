@@ -19,6 +19,7 @@ from parley.llm.repeats import remove_repeats
 from parley.llm.samples import NothingToLearn
 from parley.llm.token_counts import count_tokens
 from parley.llm.toxicity import learn_toxicity, score_toxicity
+from parley.runtime import materialize
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -132,5 +133,6 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     with a checksum of the ids for the job that writes the sequences."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     pieces = tokenize_pieces(docs, _tokenizer("byte_bpe_50k.json"), capacity=2048)
-    light = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    # kept before they are packed: in one stage both steps would hold a Python process for each core
+    light = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return pack_pieces(light, capacity=2048)
