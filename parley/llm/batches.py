@@ -2,7 +2,7 @@
 
 Spark hands a task its rows as Arrow batches. The operators of this package
 work on the UTF-8 bytes of many texts at once, so ``text_slices`` cuts each
-batch into slices of a few megabytes and gives their bytes without copying.
+batch into slices of half a megabyte and gives their bytes without copying.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 2 << 20
+# Hashing every string of a slice takes about 70 times its size in memory.
+SLICE_BYTES = 512 << 10
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

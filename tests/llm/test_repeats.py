@@ -1,9 +1,14 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from parley.llm.repeats import remove_repeats
+from parley.llm.batches import text_slices
+from parley.llm.hashing import SpanHasher, byte_values
+from parley.llm.repeats import anchored_runs, remove_repeats
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -31,3 +36,19 @@ def test_same_as_counting_every_string(spark, width):
     for i, want in enumerate(plain_removal([(t or "").encode() for t in texts], width)):
         assert found[i] == want, (i, texts[i])
     assert remove_repeats(docs.limit(0), width).count() == 0
+
+
+def test_hashing_a_large_batch_takes_little_memory(monkeypatch):
+    """Random letters stand for texts; a worker's arrays are bounded by a slice, not by the batch."""
+    monkeypatch.setattr(SpanHasher, "_powers", np.ones(1, np.uint64))
+    monkeypatch.setattr(SpanHasher, "_inverses", np.ones(1, np.uint64))
+    letters = np.random.default_rng(5).integers(97, 123, 6 << 20, np.uint8).tobytes().decode()
+    batch = pa.record_batch({"text": [letters[i : i + 4096] for i in range(0, len(letters), 4096)]})
+    tracemalloc.start()
+    try:
+        found = sum(len(anchored_runs(SpanHasher(data, byte_values(21)), bounds, 200)[0]) for _, data, bounds in text_slices([batch], "text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 0
+    assert peak < 64 << 20, f"{peak >> 20} MB"
